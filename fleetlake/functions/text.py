@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Messages in the process log are cut to this many characters.
@@ -39,7 +40,7 @@ def file_message(status, file, error=None) -> Column:
     return log_text(text)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 

@@ -65,9 +65,10 @@ def land_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/manifest/landed").select("snapshot_key", "day", "n_chunks", "document")
 
 
-# Order of candidates for a bus's latest position (silver names).
-_MERGE_ORDER = [F.col("dt_delta").desc(), F.col("ta").desc_nulls_last(), F.col("dt_processamento").desc(),
-                F.col("cl").asc_nulls_last(), F.col("py").asc_nulls_last(), F.col("px").asc_nulls_last()]
+def _merge_order() -> list:
+    """Order of candidates for a bus's latest position (silver names)."""
+    return [F.col("dt_delta").desc(), F.col("ta").desc_nulls_last(), F.col("dt_processamento").desc(),
+            F.col("cl").asc_nulls_last(), F.col("py").asc_nulls_last(), F.col("px").asc_nulls_last()]
 
 
 def merge_latest_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -81,5 +82,5 @@ def merge_latest_positions(spark: SparkSession, root: str) -> DataFrame:
                                                                  "dt_processamento")
     for rows, source in ((gold, "gold"), (silver, "silver")):
         rows = rows.filter(F.col("p").isNotNull() & F.col("dt_delta").isNotNull()).withColumn("source", F.lit(source))
-        merge_into(spark, out, refine.first_per_key(rows, ["p"], _MERGE_ORDER), ["p"], _MERGE_ORDER)
+        merge_into(spark, out, refine.first_per_key(rows, ["p"], _merge_order()), ["p"], _merge_order())
     return read_serving(spark, out).select("p", "dt_delta", "cl", "ta", "py", "px", "source")

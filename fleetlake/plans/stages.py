@@ -102,9 +102,8 @@ def raw_to_bronze(spark: SparkSession, files: DataFrame, lake: Lake, now: dateti
         seen = lake.read(spark, "quarantine_files").select("path")
         _append(spark, lake, "quarantine_files", quarantine_rows(classified).join(seen, on="path", how="left_anti"))
         if landing_root and archive_root:
-            done = classified.filter(F.col("status").isin("ok", "empty")).select(
-                "path", F.concat(F.lit(archive_root.rstrip("/") + "/"), F.col("path")).alias("target"))
-            move_objects(done, landing_root, "path", "target").count()
+            done = classified.filter(F.col("status").isin("ok", "empty")).select("path")
+            move_objects(done, landing_root, archive_root, "path").count()
     finally:
         classified.unpersist()
     return spark.read.parquet(lake.path("bronze")).filter(

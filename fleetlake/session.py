@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,11 +12,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (`spark.checkpoint.dir`).
 
     Jobs write their state and lineage-cutting tables below it, so every
-    executor sees them.  Raises when the session names none.
+    executor sees them.  A local-mode session without one gets a fresh folder;
+    on a cluster a missing setting is an error.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        # In local mode every executor is this process, so a local folder is shared.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlake-"))
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
     return d.rstrip("/")

@@ -22,7 +22,9 @@ from fleetlake.operators import refine
 from fleetlake.plans import stages as ST
 from fleetlake.plans.lake import Lake
 from fleetlake.session import path_exists
-from fleetlake.sinks.objects import write_objects
+from fleetlake.operators.snapshots import classify_snapshots
+from fleetlake.sinks.objects import move_objects, write_objects
+from fleetlake.sources.files import landed_files_stream
 from fleetlake.sinks.serving import merge_into, upsert
 
 
@@ -91,8 +93,10 @@ def stream_busiest_lines_windowed(spark: SparkSession, silver: DataFrame, path:
     return _start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
-LATEST_ORDER = [F.col("dt_delta").desc(), F.col("ta").desc_nulls_last(), F.col("cl").asc_nulls_last(),
-                F.col("py").asc_nulls_last(), F.col("px").asc_nulls_last()]
+def latest_order() -> list[Column]:
+    """Which of two rows of a bus is its latest position: later minute, later fix text, lowest line, then coordinates."""
+    return [F.col("dt_delta").desc(), F.col("ta").desc_nulls_last(), F.col("cl").asc_nulls_last(),
+            F.col("py").asc_nulls_last(), F.col("px").asc_nulls_last()]
 
 
 def stream_latest_positions(spark: SparkSession, silver: DataFrame, path: str, checkpoint: str,
@@ -102,8 +106,8 @@ def stream_latest_positions(spark: SparkSession, silver: DataFrame, path: str, c
 
     def write(batch: DataFrame, epoch: int) -> None:
         rows = batch.filter(F.col("p").isNotNull() & F.col("dt_delta").isNotNull()).select(*cols)
-        best = refine.first_per_key(rows, ["p"], LATEST_ORDER)
-        merge_into(spark, path, best, ["p"], LATEST_ORDER)
+        best = refine.first_per_key(rows, ["p"], latest_order())
+        merge_into(spark, path, best, ["p"], latest_order())
 
     return _start(silver.writeStream.foreachBatch(write), checkpoint, trigger)
 
@@ -161,3 +165,21 @@ def land_snapshot_files(spark: SparkSession, records: DataFrame, staging: str, m
         chunks.unpersist()
 
     return _start(records.writeStream.foreachBatch(land), checkpoint, trigger)
+
+
+def stream_archive(spark: SparkSession, source_root: str, archive_root: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Moves newly landed ok and empty files from `source_root` to `archive_root` (same relative path).
+
+    Error files stay where they are for inspection.  The source's checkpoint
+    records every file offered, so a file is never offered again even when its
+    move failed; a failed move is reported by `move_objects` and leaves the file
+    in place.  `archive_root` must lie outside `source_root`.
+    """
+    files = landed_files_stream(spark, source_root, source_root, pattern="*")
+
+    def archive(batch: DataFrame, epoch: int) -> None:
+        done = classify_snapshots(batch).filter(F.col("status").isin("ok", "empty")).select("path")
+        move_objects(done, source_root, archive_root, "path").count()
+
+    return _start(files.writeStream.foreachBatch(archive), checkpoint, trigger)
