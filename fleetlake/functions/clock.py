@@ -95,6 +95,6 @@ def fix_instant(ta: Column | str) -> Column:
 
 def lag_seconds(ta: Column | str, snapshot: Column | str, tz: str = SAO_PAULO) -> Column:
     """Seconds from the fix time to the snapshot's wall clock in `tz`, floored at 0."""
-    fix = fix_instant(ta)
-    snap = instant_of(snapshot, tz)
-    return F.greatest(F.unix_seconds(snap) - F.unix_seconds(fix), F.lit(0).cast("bigint"))
+    diff = F.unix_seconds(instant_of(snapshot, tz)) - F.unix_seconds(fix_instant(ta))
+    # greatest() skips nulls, so an unparsable fix must stay null explicitly.
+    return F.when(diff.isNotNull(), F.greatest(diff, F.lit(0).cast("bigint")))
