@@ -67,6 +67,27 @@ def bronze_rows(classified: DataFrame, now: datetime) -> DataFrame:
                        P.day_of_folder("path").alias("day"))
 
 
+def write_bronze(spark: SparkSession, lake: Lake, rows: DataFrame, replace: bool = False) -> None:
+    """Adds flattened rows to bronze, a Parquet table partitioned by snapshot day.
+
+    Without `replace` the rows are appended (the caller has already skipped
+    files bronze holds).  With `replace`, earlier rows of the same file ids are
+    dropped: only the day partitions the new rows fall in are rewritten, from a
+    checkpointed copy, since the write replaces files the merge reads.
+    """
+    path = lake.path("bronze")
+    if not replace or not lake.exists(spark, "bronze"):
+        rows.select(*S.BRONZE_COLUMNS, "day").write.mode("append").partitionBy("day").parquet(path)
+        return
+    days = [r[0] for r in rows.select("day").distinct().collect()]
+    ids = rows.select("id_arquivo").distinct()
+    kept = (spark.read.parquet(path).filter(F.col("day").isin(days))
+            .join(ids, on="id_arquivo", how="left_anti").select(*S.BRONZE_COLUMNS, "day"))
+    merged = kept.unionByName(rows.select(*S.BRONZE_COLUMNS, "day")).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
+
+
 def quarantine_rows(classified: DataFrame) -> DataFrame:
     """Error files with the first reason that applies and the body as text."""
     return classified.filter(F.col("status") == "error").select(
@@ -96,8 +117,8 @@ def raw_to_bronze(spark: SparkSession, files: DataFrame, lake: Lake, now: dateti
     classified = snapshots.classify_snapshots(eligible).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = bronze_rows(classified, now)
-        trusted_parquet_sink(rows, lake.trusted)
-        trusted_parquet_sink(rows, lake.path("bronze"))
+        trusted_parquet_sink(rows, lake.trusted, clustered=True)
+        write_bronze(spark, lake, rows, replace=reload)
         _append(spark, lake, "process_log", audit.file_outcomes(classified, now))
         seen = lake.read(spark, "quarantine_files").select("path")
         _append(spark, lake, "quarantine_files", quarantine_rows(classified).join(seen, on="path", how="left_anti"))
