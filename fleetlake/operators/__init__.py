@@ -1 +1 @@
-"""operators"""
+"""DataFrame-to-DataFrame operators; none of them reads or writes storage."""

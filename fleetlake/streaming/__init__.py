@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs built from the same operators as the batch stages."""
