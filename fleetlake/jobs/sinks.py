@@ -23,7 +23,7 @@ def landing_sink(spark: SparkSession, root: str) -> DataFrame:
         landing_name(F.to_date(local), local, "fetch_id").alias("name"), F.encode("body", "UTF-8").alias("data"))
     out = run_dir(spark, "landing")
     write_objects(named, out + "/raw/api", "name", "data").count()
-    back = landed_files(spark, out)
+    back = landed_files(spark, out, include_empty=True)
     return back.select(P.day_of_folder("path").alias("day"), utf8_text_replacing("content").alias("body"))
 
 
