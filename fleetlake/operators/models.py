@@ -41,6 +41,19 @@ def _neighbourhood(centres: DataFrame) -> DataFrame:
             .withColumn("cy", F.col("cy") + F.col("o.dy")).withColumn("cx", F.col("cx") + F.col("o.dx")).drop("o"))
 
 
+def _merge_close(centres: DataFrame, radius_m: float) -> DataFrame:
+    """Merges centres closer than `radius_m` into the one with the smallest id (point-weighted mean)."""
+    other = _neighbourhood(centres.select(F.col("cid").alias("cid2"), "c_lat", "c_lon")).select(
+        "cid2", F.col("c_lat").alias("lat2"), F.col("c_lon").alias("lon2"), "cy", "cx")
+    near = (_cells(centres, "c_lat", "c_lon").join(other, on=["cy", "cx"])
+            .filter(geo.haversine_m("c_lat", "c_lon", "lat2", "lon2") <= radius_m))
+    rep = near.groupBy("cid").agg(F.min("cid2").alias("rep"))
+    joined = centres.join(rep, on="cid")
+    return joined.groupBy(F.col("rep").alias("cid")).agg(
+        (F.sum(F.col("c_lat") * F.col("n")) / F.sum("n")).alias("c_lat"),
+        (F.sum(F.col("c_lon") * F.col("n")) / F.sum("n")).alias("c_lon"))
+
+
 def stop_location_clusters(silver: DataFrame, radius_m: float = 100.0, iterations: int = 5,
                            min_points: int = 3) -> DataFrame:
     """Candidate stop and terminal locations from dwell points, refined by iterated local means.
@@ -48,7 +61,7 @@ def stop_location_clusters(silver: DataFrame, radius_m: float = 100.0, iteration
     Seeds are the means of dwell points per ~100 m grid cell.  Each iteration
     assigns every point to its nearest centre within `radius_m` (searching
     the 3 x 3 cells around it), moves centres to the mean of their points and
-    merges centres that land in one cell.  Clusters with fewer than
+    merges centres closer than `radius_m` into one.  Clusters with fewer than
     `min_points` points are dropped; a cluster served by several lines with
     long stands is labelled a terminal.
     """
@@ -56,16 +69,14 @@ def stop_location_clusters(silver: DataFrame, radius_m: float = 100.0, iteration
     pts = pts.checkpoint()
     centres = pts.groupBy("cy", "cx").agg(F.avg("lat").alias("c_lat"), F.avg("lon").alias("c_lon")).select(
         F.concat_ws(":", "cy", "cx").alias("cid"), "c_lat", "c_lon")
-    assigned = None
     for _ in range(iterations):
         cand = pts.join(_neighbourhood(centres), on=["cy", "cx"])
         cand = cand.withColumn("d", geo.haversine_m("lat", "lon", "c_lat", "c_lon")).filter(F.col("d") <= radius_m)
         w = Window.partitionBy("pid").orderBy(F.col("d").asc(), F.col("cid").asc())
         assigned = cand.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
-        moved = assigned.groupBy("cid").agg(F.avg("lat").alias("c_lat"), F.avg("lon").alias("c_lon"))
-        merged = _cells(moved, "c_lat", "c_lon").groupBy("cy", "cx").agg(
-            F.avg("c_lat").alias("c_lat"), F.avg("c_lon").alias("c_lon"))
-        centres = merged.select(F.concat_ws(":", "cy", "cx").alias("cid"), "c_lat", "c_lon").checkpoint()
+        moved = assigned.groupBy("cid").agg(F.avg("lat").alias("c_lat"), F.avg("lon").alias("c_lon"),
+                                            F.count("*").alias("n"))
+        centres = _merge_close(moved, radius_m).checkpoint()
     cand = pts.join(_neighbourhood(centres), on=["cy", "cx"])
     cand = cand.withColumn("d", geo.haversine_m("lat", "lon", "c_lat", "c_lon")).filter(F.col("d") <= radius_m)
     w = Window.partitionBy("pid").orderBy(F.col("d").asc(), F.col("cid").asc())
