@@ -27,8 +27,8 @@ def cast_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def after_high_water(spark: SparkSession, root: str) -> DataFrame:
-    rows = RF.with_snapshot_time(read_table(spark, root, "bronze_positions"))
-    return RF.after_high_water(rows, HIGH_WATER).select("p", "hr", "dt_processamento", "dt_delta", "id_arquivo")
+    bronze = read_table(spark, root, "bronze_positions").filter(RF.loaded_after(HIGH_WATER))
+    return RF.after_high_water(RF.with_snapshot_time(bronze), HIGH_WATER).select("p", "hr", "dt_processamento", "dt_delta", "id_arquivo")
 
 
 def rename_gold(spark: SparkSession, root: str) -> DataFrame:

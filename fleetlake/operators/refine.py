@@ -89,8 +89,23 @@ def restamp(rows: DataFrame, now: datetime | Column, col: str = "dt_processament
     return rows.withColumn(col, value.cast("timestamp"))
 
 
-def promote_to_silver(bronze: DataFrame, now: datetime, mark: Column | None = None) -> DataFrame:
+def loaded_after(mark: datetime | None) -> Column | None:
+    """A filter on the stored load time implied by `dt_delta > mark`.
+
+    A snapshot time never lies more than 12 h after its load time (later
+    values are moved back a day), so rows loaded at or before mark - 12 h
+    cannot pass the mark.  On a stored column, this filter reaches the Parquet
+    scan and skips old bronze files whole.
+    """
+    if mark is None:
+        return None
+    return F.col("dt_processamento") > F.lit(mark).cast("timestamp_ntz") - F.expr("INTERVAL 12 HOURS")
+
+
+def promote_to_silver(bronze: DataFrame, now: datetime, mark: Column | datetime | None = None) -> DataFrame:
     """Typed, time-stamped, deduplicated silver rows from bronze rows (after `mark` if given)."""
+    if isinstance(mark, datetime):
+        bronze = bronze.filter(loaded_after(mark))
     typed = with_snapshot_time(bronze).select(
         *[int_or_null(c).alias(c) if c in NARROWED_TO_INT else F.col(c) for c in bronze.columns], "dt_delta")
     kept = after_high_water(typed, mark) if mark is not None else typed

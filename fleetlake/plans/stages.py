@@ -148,7 +148,9 @@ def bronze_to_silver(spark: SparkSession, lake: Lake, now: datetime, late: str =
             fresh = refine.new_keys_only(typed, silver, [("p", "p"), ("dt_delta", "dt_delta")])
             rows = refine.restamp(refine.dedup_positions(fresh), now).select(*S.SILVER_COLUMNS)
         else:
-            rows = refine.promote_to_silver(bronze, now, refine.high_water_mark(silver).scalar())
+            # The mark is one value; as a literal it prunes the bronze scan (see refine.loaded_after).
+            mark = refine.high_water_mark(silver).first()["mark"]
+            rows = refine.promote_to_silver(bronze, now, mark)
         return append_if_nonempty(rows, parquet_append(lake.path("silver"))).rows_written
 
     _stage(spark, lake, S.BRONZE_TO_SILVER, now, body)
