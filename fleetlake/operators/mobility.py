@@ -20,18 +20,27 @@ GAP_MINUTES = 30
 
 
 def fixes(silver: DataFrame, keys=("p", "dt_delta"), extra: tuple[str, ...] = ()) -> DataFrame:
-    """One valid position per key: non-null key columns, coordinates present and not (0, 0)."""
+    """One valid position per key: non-null key columns, coordinates present and not (0, 0).
+
+    Per-vehicle fixes are hash-partitioned by (p, day) once, carrying a `_day`
+    column: the dedup, the per-day ordered windows and the per-day carry table
+    of `sequences` all reuse that partitioning, so the whole per-vehicle scan
+    costs one shuffle.
+    """
     cond = geo.has_position("py", "px")
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     rows = silver.filter(cond).select(*keys, "ta", "py", "px", *extra)
     order = [F.col("ta").desc_nulls_last(), F.col("py").asc_nulls_last(), F.col("px").asc_nulls_last()]
+    if tuple(keys) == ("p", "dt_delta"):
+        rows = rows.withColumn("_day", F.to_date("dt_delta")).repartition("p", "_day")
+        return first_per_key(rows, ["p", "_day", "dt_delta"], order)
     return first_per_key(rows, list(keys), order)
 
 
 def vehicle_trajectories(silver: DataFrame) -> DataFrame:
     """Each bus's ordered daily track: one row per (p, day) with its points sorted by time."""
-    f = fixes(silver).withColumn("day", F.to_date("dt_delta"))
+    f = fixes(silver).withColumnRenamed("_day", "day")
     track = f.groupBy("p", "day").agg(
         F.sort_array(F.collect_list(F.struct(F.col("dt_delta").alias("t"), F.col("py").alias("lat"),
                                              F.col("px").alias("lon")))).alias("points"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 
 def _day(df: DataFrame, order: str, day: str) -> DataFrame:
+    """Adds the day of `order` unless the frame already carries it (and its partitioning)."""
     return df if day in df.columns else df.withColumn(day, F.to_date(F.col(order)))
 
 
@@ -28,6 +29,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence
     """
     keys = list(keys)
     carried = [order, *[c for c in cols if c != order]]
+    made = day not in df.columns
     df = _day(df, order, day)
     w = Window.partitionBy(*keys, day).orderBy(order)
     inner = df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in carried])
@@ -41,13 +43,14 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence
         *[c for c in inner.columns if not c.startswith(prefix) or c[len(prefix):] not in carried],
         *[F.when(first_of_day, F.col("_carry")[c]).otherwise(F.col(prefix + c)).alias(prefix + c) for c in carried],
     )
-    return out.drop(day) if day == "_day" else out
+    return out.drop(day) if made else out
 
 
 def carry_forward(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
                   day: str = "_day") -> DataFrame:
     """Adds `out`: the last non-null `value` at or before each row of the same key, in `order`."""
     keys = list(keys)
+    made = day not in df.columns
     df = _day(df, order, day)
     w = Window.partitionBy(*keys, day).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = df.withColumn("_cf", F.last(value, ignorenulls=True).over(w))
@@ -56,7 +59,7 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: str, value: str, ou
     carry = last.select(*keys, day, F.last("_v", ignorenulls=True).over(wd).alias("_carry"))
     out_df = inner.join(carry, on=[*keys, day], how="left").withColumn(out, F.coalesce("_cf", "_carry"))
     out_df = out_df.drop("_cf", "_carry")
-    return out_df.drop(day) if day == "_day" else out_df
+    return out_df.drop(day) if made else out_df
 
 
 def run_starts(df: DataFrame, keys: Sequence[str], order: str, starts: str, out: str) -> DataFrame:
