@@ -117,7 +117,7 @@ def bus_bunching(silver: DataFrame, radius_m: float = 200.0) -> DataFrame:
 def service_sessions(silver: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Each bus's reports split into sessions at gaps longer than `gap_minutes`."""
     rows = silver.filter(F.col("p").isNotNull() & F.col("dt_delta").isNotNull())
-    times = with_previous(rows.select("p", "dt_delta").distinct(), ["p"], "dt_delta", [])
+    times = with_previous(_by_vehicle_day(rows.select("p", "dt_delta")).distinct(), ["p"], "dt_delta", [])
     starts = times.withColumn(
         "_new", F.col("prev_dt_delta").isNull() | (_gap_s("prev_dt_delta", "dt_delta") > gap_minutes * 60))
     sess = run_starts(starts, ["p"], "dt_delta", "_new", "start").select("p", "dt_delta", "start")
@@ -130,12 +130,17 @@ def service_sessions(silver: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataF
     )
 
 
+def _by_vehicle_day(rows: DataFrame) -> DataFrame:
+    """Rows hash-partitioned by (p, day), the layout every per-vehicle scan below reuses."""
+    return rows.withColumn("_day", F.to_date("dt_delta")).repartition("p", "_day")
+
+
 def _smallest_line(silver: DataFrame, with_direction: bool = False) -> DataFrame:
     rows = silver.filter(F.col("p").isNotNull() & F.col("dt_delta").isNotNull() & F.col("cl").isNotNull())
+    rows = _by_vehicle_day(rows.select("p", "dt_delta", "cl", "sl"))
     if with_direction:
-        return first_per_key(rows.select("p", "dt_delta", "cl", "sl"), ["p", "dt_delta"],
-                             [F.col("cl").asc(), F.col("sl").asc_nulls_last()])
-    return rows.groupBy("p", "dt_delta").agg(F.min("cl").alias("cl"))
+        return first_per_key(rows, ["p", "_day", "dt_delta"], [F.col("cl").asc(), F.col("sl").asc_nulls_last()])
+    return rows.groupBy("p", "_day", "dt_delta").agg(F.min("cl").alias("cl"))
 
 
 def vehicle_line_switches(silver: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def document_counts(doc: str = "doc") -> list[Column]:
     d = F.col(doc)
     lines = d["l"]
     vehicles = F.when(lines.isNotNull(), B.vehicle_count(d).cast("int"))
-    return [d["hr"].alias("hr"), F.size(lines).alias("n_lines"), vehicles.alias("n_vehicles")]
+    return [d["hr"].alias("hr"), F.when(lines.isNotNull(), F.size(lines)).alias("n_lines"), vehicles.alias("n_vehicles")]
 
 
 def scan_landed_files(files: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def explode_lines(docs: DataFrame, doc: str = "doc", keep: list[str] | None = No
     lines = docs.select(*keep, F.col(doc)["hr"].alias("hr"), F.explode(F.col(doc)["l"]).alias("line"))
     return lines.filter(F.col("line").isNotNull()).select(
         *keep, "hr", *[F.col("line")[f].alias(f) for f in LINE_FIELDS],
-        F.coalesce(F.size(F.col("line")["vs"]), F.lit(0)).alias("n_vs"),
+        F.when(F.col("line")["vs"].isNull(), F.lit(0)).otherwise(F.size(F.col("line")["vs"])).alias("n_vs"),
     )
 
 
