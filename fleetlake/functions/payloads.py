@@ -10,7 +10,7 @@ from fleetlake.schemas import SNAPSHOT_DDL
 _PARSE_DDL = SNAPSHOT_DDL + ", _corrupt_record string"
 
 # Text fields of the document.  Spark's JSON reader turns a number or an object
-# given for a text field into its JSON text; the feed contract treats that as a
+# given for a text field into its JSON text; the feed schema counts that as a
 # wrong JSON type, so such bodies are caught by this pattern on the raw text.
 _TEXT_FIELD_GIVEN_NON_TEXT = r'(?<!\\)"(hr|c|lt0|lt1|ta|sv|is)"\s*:\s*[-0-9tf\[{]'
 
