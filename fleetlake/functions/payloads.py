@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlake.schemas import SNAPSHOT_DDL
 
@@ -39,6 +41,43 @@ def utf8_text_replacing(content) -> Column:
     return F.make_valid_utf8(_col(content).cast("string"))
 
 
+def _whole_json_checker():
+    def check(bodies: pd.Series) -> pd.Series:
+        import json
+
+        decoder = json.JSONDecoder()
+        blank = " \t\r\n"
+
+        def whole(text) -> bool:
+            if text is None:
+                return False
+            i, n, seen = 0, len(text), False
+            while True:
+                while i < n and text[i] in blank:
+                    i += 1
+                if i >= n:
+                    return seen
+                try:
+                    _, i = decoder.raw_decode(text, i)
+                except ValueError:
+                    return False
+                seen = True
+
+        return bodies.map(whole).astype(bool)
+
+    return F.pandas_udf(check, T.BooleanType())
+
+
+def whole_json(body) -> Column:
+    """True when the text is one or more complete JSON values back to back (and nothing else).
+
+    Spark's JSON functions read the first value and ignore what follows, so
+    the tail of a cut document (`{...}]},{...`) would pass them.  This check
+    reads the whole text; it runs in Arrow batches, one call per body.
+    """
+    return _whole_json_checker()(_col(body))
+
+
 def parse_snapshot(body) -> Column:
     """The body parsed as one snapshot object.
 
@@ -53,6 +92,7 @@ def parse_snapshot(body) -> Column:
         & parsed["_corrupt_record"].isNull()
         & F.ltrim(body).startswith("{")
         & ~body.rlike(_TEXT_FIELD_GIVEN_NON_TEXT)
+        & whole_json(body)
     )
     return F.when(clean, F.struct(parsed["hr"].alias("hr"), parsed["l"].alias("l")))
 
@@ -103,7 +143,7 @@ def error_reason(body, doc) -> Column:
     object, or a value of the wrong JSON type) or 'no_lines' (`l` null or absent)."""
     body, doc = _col(body), _col(doc)
     return (
-        F.when(body.isNull() | F.try_parse_json(body).isNull(), F.lit("unparsable"))
+        F.when(body.isNull() | ~whole_json(body), F.lit("unparsable"))
         .when(doc.isNull(), F.lit("wrong_type"))
         .when(doc["l"].isNull(), F.lit("no_lines"))
     )

@@ -300,9 +300,12 @@ def duplicate_file_content(files: DataFrame) -> DataFrame:
 
 def unknown_fields_report(files: DataFrame, known: tuple[str, ...] = ("hr", "l")) -> DataFrame:
     """Top-level fields of landed documents that the snapshot schema does not know."""
-    from fleetlake.functions.payloads import utf8_text
-
-    body = utf8_text("content")
-    keys = files.filter(F.col("length") > 0).select("path", F.json_object_keys(body).alias("_keys"))
-    fields = keys.select("path", F.explode(F.array_distinct("_keys")).alias("field")).filter(~F.col("field").isin(*known))
+    from fleetlake.functions.payloads import utf8_text, whole_json
+
+    keys = (files.filter(F.col("length") > 0).select("path", utf8_text("content").alias("body"))
+            .select("path", "body", F.json_object_keys("body").alias("_keys")))
+    # Only documents with some unknown key need the whole-text check.
+    candidates = keys.filter(F.exists("_keys", lambda k: ~k.isin(*known))).filter(whole_json("body"))
+    fields = candidates.select("path", F.explode(F.array_distinct("_keys")).alias("field")).filter(
+        ~F.col("field").isin(*known))
     return fields.groupBy("field").agg(F.count_distinct("path").alias("files"), F.min("path").alias("first_path"))

@@ -38,6 +38,7 @@ CASES = {
     "extra_field": (VALID[:-1] + ', "extra": 1}', "ok", 3),
     "html": ("<html>503 Service Unavailable</html>", "error", 0),
     "array_of_docs": ("[" + VALID + "]", "error", 0),
+    "cut_tail_object": ('{"p":1,"a":true,"ta":null}]},{"c":"x","cl":2,"vs":[]}]}', "error", 0),
 }
 
 
@@ -67,6 +68,8 @@ def test_error_reasons(classified):
     assert classified["html"].reason == "unparsable"
     assert classified["string_number"].reason == "wrong_type"
     assert classified["array_of_docs"].reason == "wrong_type"
+    assert classified["cut_tail_object"].reason == "unparsable"
+    assert classified["cut_start"].reason == "unparsable"
 
 
 def test_flatten_and_dedup_of_the_valid_snapshot(spark):
