@@ -151,15 +151,20 @@ def vehicle_line_switches(silver: DataFrame) -> DataFrame:
                      _gap_s("prev_dt_delta", "dt_delta").alias("gap_s"))
 
 
-def trip_segmentation(silver: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """Maximal runs of a bus's snapshots on the same line and direction with gaps of at most `gap_minutes`."""
+def trip_rows(silver: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Each (p, dt_delta) with its line and direction (smallest) and the start of the trip it belongs to."""
     seq = with_previous(_smallest_line(silver, with_direction=True), ["p"], "dt_delta", ["cl", "sl"])
     new = (F.col("prev_dt_delta").isNull()
            | (_gap_s("prev_dt_delta", "dt_delta") > gap_minutes * 60)
            | ~F.col("cl").eqNullSafe(F.col("prev_cl"))
            | ~F.col("sl").eqNullSafe(F.col("prev_sl")))
-    trips = run_starts(seq.withColumn("_new", new), ["p"], "dt_delta", "_new", "start")
-    return trips.groupBy("p", "start").agg(
+    return run_starts(seq.withColumn("_new", new), ["p"], "dt_delta", "_new", "start").select(
+        "p", "dt_delta", "cl", "sl", "start")
+
+
+def trip_segmentation(silver: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Maximal runs of a bus's snapshots on the same line and direction with gaps of at most `gap_minutes`."""
+    return trip_rows(silver, gap_minutes).groupBy("p", "start").agg(
         F.max("dt_delta").alias("end"), F.first("cl").alias("cl"), F.first("sl").alias("sl"),
         F.count("*").alias("snapshots"),
     ).select("p", "start", "end", "cl", "sl", "snapshots")
@@ -171,7 +176,12 @@ def stale_vehicles(silver: DataFrame, silent_minutes: int = 30, window_minutes:
     rows = silver.filter(F.col("p").isNotNull() & F.col("dt_delta").isNotNull())
     asof = silver.select(F.max("dt_delta")).scalar()
     last = rows.groupBy("p").agg(F.max("dt_delta").alias("last_seen"))
-    win = (fixes(rows).join(last, on="p")
+    # The window can only hold fixes of the last day seen and the day before, so the
+    # fixes are joined on (p, day), the layout they already have; a bus's whole
+    # history never meets one task.
+    span = last.select("p", "last_seen", F.explode(F.array(
+        F.to_date("last_seen"), F.date_sub(F.to_date("last_seen"), 1))).alias("_day"))
+    win = (fixes(rows).join(span, on=["p", "_day"])
            .filter(F.col("dt_delta") >= F.col("last_seen") - F.expr(f"INTERVAL {window_minutes} MINUTES")))
     final = win.groupBy("p").agg(F.max_by(F.struct("py", "px"), F.col("dt_delta")).alias("_end"))
     moved = (win.join(final, on="p")

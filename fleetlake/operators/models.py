@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions import clock, geo
-from fleetlake.operators.mobility import fixes, segment_speeds, trip_segmentation
+from fleetlake.operators.mobility import fixes, segment_speeds, trip_rows
 
 # Grid for candidate search around cluster centres: about 110 m of latitude,
 # and 0.002 degrees of longitude (about 204 m at 23.5 degrees south).
@@ -95,18 +95,20 @@ def route_shape_estimation(silver: DataFrame, vertices: int = 24, iterations: in
     """Each line direction's path as an ordered polyline of `vertices` points.
 
     Progress along the route seeds the polyline: each fix gets the fraction of
-    its trip elapsed (trips as in trip segmentation), binned into `vertices`
+    its trip elapsed (trips as in trip segmentation, on the trip's own line and
+    direction), binned into `vertices`
     bins whose mean positions are the first vertices.  Each iteration assigns
     every fix to its nearest vertex of its own line direction, moves vertices to
     the mean of their fixes and smooths them with their neighbours (1/4, 1/2,
     1/4).  A line direction has only `vertices` vertices, so the per-fix
     search is bounded.
     """
-    trips = trip_segmentation(silver).filter(F.col("end") > F.col("start"))
-    f = fixes(silver, keys=("p", "dt_delta"), extra=("cl", "sl")).filter(F.col("cl").isNotNull())
-    on_trip = f.join(trips.select("p", F.col("cl").alias("t_cl"), F.col("sl").alias("t_sl"), "start", "end"),
-                     on="p").filter(F.col("dt_delta").between(F.col("start"), F.col("end"))
-                                    & (F.col("cl") == F.col("t_cl")) & F.col("sl").eqNullSafe(F.col("t_sl")))
+    rows = trip_rows(silver)
+    ends = rows.groupBy("p", "start").agg(F.max("dt_delta").alias("end"))
+    trips = rows.join(ends, on=["p", "start"]).filter(F.col("end") > F.col("start"))
+    f = fixes(silver).select("p", "dt_delta", "py", "px")
+    # Each fix meets its own (p, dt_delta) trip row only: every join here is on a bounded key.
+    on_trip = f.join(trips, on=["p", "dt_delta"])
     frac = (F.timestamp_diff("SECOND", F.col("start"), F.col("dt_delta"))
             / F.timestamp_diff("SECOND", F.col("start"), F.col("end")))
     pts = on_trip.select("cl", "sl", F.col("py").alias("lat"), F.col("px").alias("lon"),

@@ -16,6 +16,7 @@ from fleetlake.functions import clock, geo
 from fleetlake.functions import paths as P
 from fleetlake.functions import text as X
 from fleetlake.operators.refine import first_per_key
+from fleetlake.operators.sequences import with_previous
 
 
 def _ranked(top: DataFrame, order: list[Column], columns: list[str]) -> DataFrame:
@@ -267,8 +268,7 @@ def snapshot_gaps(registry: DataFrame, gap_minutes: int = 20) -> DataFrame:
     area = F.regexp_extract(name, r"[0-9]{8}_[0-9]{4}_?(.*)\.json", 1)
     snaps = registry.select(P.name_stamp(name).alias("t"), F.when(area != "", area).alias("area"))
     snaps = snaps.filter(F.col("t").isNotNull()).distinct()
-    w = Window.partitionBy("area").orderBy("t")
-    seq = snaps.withColumn("gap_start", F.lag("t").over(w))
+    seq = with_previous(snaps, ["area"], "t", []).withColumnRenamed("prev_t", "gap_start")
     minutes = F.timestamp_diff("MINUTE", F.col("gap_start"), F.col("t"))
     gaps = seq.filter(F.col("gap_start").isNotNull() & (minutes > gap_minutes))
     return gaps.select("area", "gap_start", F.col("t").alias("gap_end"),
