@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlake.schemas import SNAPSHOT_DDL
 
@@ -41,41 +39,27 @@ def utf8_text_replacing(content) -> Column:
     return F.make_valid_utf8(_col(content).cast("string"))
 
 
-def _whole_json_checker():
-    def check(bodies: pd.Series) -> pd.Series:
-        import json
+# A JSON string literal (possessive, so long strings never backtrack).
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
-        decoder = json.JSONDecoder()
-        blank = " \t\r\n"
-
-        def whole(text) -> bool:
-            if text is None:
-                return False
-            i, n, seen = 0, len(text), False
-            while True:
-                while i < n and text[i] in blank:
-                    i += 1
-                if i >= n:
-                    return seen
-                try:
-                    _, i = decoder.raw_decode(text, i)
-                except ValueError:
-                    return False
-                seen = True
-
-        return bodies.map(whole).astype(bool)
-
-    return F.pandas_udf(check, T.BooleanType())
+# The seam between two documents standing back to back.
+_DOCUMENT_SEAM = r"\}\s*\{"
 
 
 def whole_json(body) -> Column:
-    """True when the text is one or more complete JSON values back to back (and nothing else).
+    """True when the text is one or more complete JSON values back to back, and nothing else.
 
     Spark's JSON functions read the first value and ignore what follows, so
-    the tail of a cut document (`{...}]},{...`) would pass them.  This check
-    reads the whole text; it runs in Arrow batches, one call per body.
+    the tail of a cut document (`{...}]},{...`) would pass them.  Here string
+    literals are blanked, seams between back-to-back documents get a comma,
+    and the text is wrapped as `[text,0]`: the parser must then consume it
+    whole to count one element per document plus the sentinel.  Garbage after
+    a value closes the array early (or breaks it), so the count falls short.
     """
-    return _whole_json_checker()(_col(body))
+    bare = F.regexp_replace(_col(body), _STRING_LITERAL, '""')
+    documents = F.regexp_count(bare, F.lit(_DOCUMENT_SEAM)) + 1
+    wrapped = F.concat(F.lit("["), F.regexp_replace(bare, _DOCUMENT_SEAM, "},{"), F.lit(",0]"))
+    return F.coalesce(F.json_array_length(wrapped) == documents + 1, F.lit(False))
 
 
 def parse_snapshot(body) -> Column:

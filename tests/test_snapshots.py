@@ -99,3 +99,27 @@ def test_encode_parses_back_to_the_same_document(spark, sf001):
     assert back.filter(~F.col("doc").eqNullSafe(F.col("again"))).count() == 0
     # Null fields are written out, not dropped.
     assert back.filter(F.decode("bytes", "UTF-8").contains('"sv":null')).count() > 0
+
+
+def test_whole_json_agrees_with_a_full_parser(spark, sf001):
+    from fleetlake.functions.payloads import whole_json
+
+    def full(text: str) -> bool:
+        decoder, i, n, seen = json.JSONDecoder(), 0, len(text), False
+        while True:
+            while i < n and text[i] in " \t\r\n":
+                i += 1
+            if i >= n:
+                return seen
+            try:
+                _, i = decoder.raw_decode(text, i)
+            except ValueError:
+                return False
+            seen = True
+
+    made_up = ['{"a":1}{"b":2}', '{"p":1}]},{"c":"x"}]}', '{"a":"}{"}', '{"a":1},5', '{"a":[1,2]} x', ' {"a":1} ',
+               '{"a":"say \\"}{\\""}', '{"a":', "", "[1]"]
+    bodies = spark.read.parquet(f"{sf001}/feed_payloads.parquet").select("body")
+    bodies = bodies.unionByName(spark.createDataFrame([(b,) for b in made_up], "body string"))
+    for r in bodies.select("body", whole_json("body").alias("w")).collect():
+        assert r.w == full(r.body), r.body[:80]
