@@ -45,9 +45,33 @@ def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+# Spark 4 ships ICU4J (for collations); its static NFC composer is called on the JVM.
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
+
+def _icu_available() -> bool:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName(_ICU_NORMALIZER)
+        return True
+    except Exception:
+        return False
+
+
 def nfc(text) -> Column:
-    """Unicode NFC composition, so decomposed accents compare equal to composed ones."""
-    return _nfc(_col(text))
+    """Unicode NFC composition, so decomposed accents compare equal to composed ones.
+
+    Runs on the JVM through ICU when the cluster has it, else in an
+    Arrow-batched Python helper.
+    """
+    c = _col(text)
+    if _icu_available():
+        return F.when(c.isNotNull(), F.reflect(F.lit(_ICU_NORMALIZER), F.lit("compose"), c, F.lit(False)))
+    return _nfc(c)
 
 
 def catalog_text(text) -> Column:

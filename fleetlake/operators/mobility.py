@@ -244,8 +244,9 @@ def dwell_detection(silver: DataFrame, radius_m: float = 50.0, min_fixes: int =
 def line_catalog_history(silver: DataFrame, normalise) -> DataFrame:
     """Versioned catalog of each line code's sign, origin and destination.
 
-    `normalise` maps a text column to its comparison form.  It runs on the
-    distinct raw texts per line and minute only, not on every row.
+    `normalise` maps a text column to its comparison form.  It runs once per
+    distinct (line, minute, texts) group, after a partial aggregation, not on
+    every row.
     """
     rows = silver.filter(F.col("cl").isNotNull() & F.col("dt_delta").isNotNull())
     raw = rows.groupBy("cl", "dt_delta", "c", "lt0", "lt1").agg(F.count("*").alias("n"))
