@@ -75,40 +75,47 @@ def speed_outliers(silver: DataFrame, limit_kmh: float = 120.0) -> DataFrame:
     return joined.select("p", "t_to", "cl", "dist_m", "speed_kmh")
 
 
-# Neighbour search grid for pairs within a few hundred metres.  Latitude cells
-# of 0.002 degrees are at least 221 m tall; longitude cells of 0.004 degrees
-# are at least 222 m wide up to 60 degrees of latitude (beyond that a band is
-# one cell, which stays exact but searches more candidates).
-_CELL_LAT = 0.002
-_CELL_LON = 0.004
-
-
-def _cells(df: DataFrame) -> DataFrame:
-    cy = F.floor(F.col("py") / _CELL_LAT).cast("bigint")
-    cx = F.when(F.abs(F.col("py")) <= 60, F.floor(F.col("px") / _CELL_LON).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
-    return df.withColumn("cy", cy).withColumn("cx", cx)
+# Neighbour search grid for pairs within a few hundred metres: cells of 0.01
+# degree are at least 1,112 m tall and, up to 60 degrees of latitude, 556 m
+# wide.  Beyond 60 degrees a latitude band is one cell (exact, more candidates).
+_CELL_DEG = 0.01
+_METRES_PER_DEG = 111_195.0
+_MAX_GRID_LAT = 60.0
+
+
+def _grid(df: DataFrame, radius_m: float) -> DataFrame:
+    """Adds the fix's cell (cy, cx) and the neighbour offsets its `radius_m` circle reaches."""
+    lat, lon = F.col("py"), F.col("px")
+    cy = F.floor(lat / _CELL_DEG).cast("bigint")
+    gridded = F.abs(lat) <= _MAX_GRID_LAT
+    cx = F.when(gridded, F.floor(lon / _CELL_DEG).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    # Search margins in degrees, 5 % wide of the local metres-per-degree.
+    m_lat = radius_m / _METRES_PER_DEG * 1.05
+    m_lon = F.lit(radius_m * 1.05) / (_METRES_PER_DEG * F.cos(F.radians(F.least(F.abs(lat) + m_lat, F.lit(89.0)))))
+    fy = lat - cy * _CELL_DEG
+    fx = lon - cx * _CELL_DEG
+    dys = F.array_compact(F.array(F.when(fy <= m_lat, F.lit(-1)), F.lit(0), F.when(_CELL_DEG - fy <= m_lat, F.lit(1))))
+    dxs = F.when(gridded, F.array_compact(F.array(
+        F.when(fx <= m_lon, F.lit(-1)), F.lit(0), F.when(_CELL_DEG - fx <= m_lon, F.lit(1))))).otherwise(F.array(F.lit(0)))
+    return df.withColumn("cy", cy).withColumn("cx", cx).withColumn("_dy", dys).withColumn("_dx", dxs)
 
 
 def bus_bunching(silver: DataFrame, radius_m: float = 200.0) -> DataFrame:
     """Pairs of buses on the same line and direction code within `radius_m` in the same snapshot.
 
-    Candidate pairs come from an equi-join on (line, snapshot, grid cell) where
-    one side is replicated into its 3 x 3 neighbourhood, so only nearby buses
-    are ever paired, never every pair of a line.
+    Candidate pairs come from an equi-join on (line, snapshot, grid cell).  One
+    side is copied only into the neighbouring cells its `radius_m` circle
+    reaches (about two copies per fix on average), so only nearby buses are
+    ever paired, never every pair of a line.
     """
-    f = _cells(fixes(silver, keys=("p", "cl", "dt_delta")))
+    f = _grid(fixes(silver, keys=("p", "cl", "dt_delta")), radius_m)
     left = f.select(F.col("cl"), F.col("dt_delta"), F.col("p").alias("p1"), F.col("py").alias("lat1"),
                     F.col("px").alias("lon1"), "cy", "cx")
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
     right = (f.select("cl", "dt_delta", F.col("p").alias("p2"), F.col("py").alias("lat2"), F.col("px").alias("lon2"),
-                      "cy", "cx", F.explode(offsets).alias("o"))
-             .select("cl", "dt_delta", "p2", "lat2", "lon2",
-                     (F.col("cy") + F.col("o.dy")).alias("cy"),
-                     F.when(F.abs(F.col("lat2")) <= 60, F.col("cx") + F.col("o.dx")).otherwise(F.col("cx")).alias("cx"),
-                     F.col("o.dx").alias("_dx"), F.col("lat2").alias("_lat"))
-             # Beyond 60 degrees every band is one cell: keep one copy per lat offset.
-             .filter((F.abs(F.col("_lat")) <= 60) | (F.col("_dx") == 0))
-             .drop("_dx", "_lat"))
+                      "cy", "cx", F.explode("_dy").alias("dy"), "_dx")
+             .select("*", F.explode("_dx").alias("dx"))
+             .select("cl", "dt_delta", "p2", "lat2", "lon2", (F.col("cy") + F.col("dy")).alias("cy"),
+                     (F.col("cx") + F.col("dx")).alias("cx")))
     pairs = left.join(right, on=["cl", "dt_delta", "cy", "cx"]).filter(F.col("p1") < F.col("p2"))
     dist = geo.haversine_m("lat1", "lon1", "lat2", "lon2")
     return pairs.select("cl", "dt_delta", "p1", "p2", dist.alias("dist_m")).filter(F.col("dist_m") <= radius_m)

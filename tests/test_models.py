@@ -80,3 +80,25 @@ def test_segments_and_outliers(spark):
     assert len(segs) == 2 and segs[0].dist_m == 0.0 and segs[1].speed_kmh > 300
     out = mobility.speed_outliers(silver_df(spark, _track(1, 101, pts))).collect()
     assert [(r.t_to, r.cl) for r in out] == [(T0 + timedelta(minutes=4), 101)]
+
+
+def test_bunching_finds_every_close_pair_across_cell_edges(spark):
+    import math
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    # Made-up buses scattered around a grid corner, and a high-latitude group.
+    for p in range(1, 121):
+        lat0, lon0 = (-23.50, -46.60) if p <= 80 else (64.0, 10.0)
+        rows.append({"p": p, "cl": 101, "sl": 1, "dt_delta": T0, "py": lat0 + rng.uniform(-0.004, 0.004),
+                     "px": lon0 + rng.uniform(-0.004, 0.004), "ta": "x", "dt_processamento": None})
+    got = {(r.p1, r.p2) for r in mobility.bus_bunching(silver_df(spark, rows)).collect()}
+
+    def dist(a, b):
+        la1, lo1, la2, lo2 = map(math.radians, (a["py"], a["px"], b["py"], b["px"]))
+        h = math.sin((la2 - la1) / 2) ** 2 + math.cos(la1) * math.cos(la2) * math.sin((lo2 - lo1) / 2) ** 2
+        return 2 * 6371000 * math.asin(min(1, math.sqrt(h)))
+
+    want = {(a["p"], b["p"]) for a in rows for b in rows if a["p"] < b["p"] and dist(a, b) <= 200}
+    assert got == want and len(want) > 20
