@@ -116,3 +116,11 @@ def duplicate_file_content(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_fields_report(spark: SparkSession, root: str) -> DataFrame:
     return R.unknown_fields_report(_t(spark, root, "snapshot_files"))
+
+
+def fleet_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    return R.fleet_daily_summary(_t(spark, root, "gold_positions"))
+
+
+def file_audit(spark: SparkSession, root: str) -> DataFrame:
+    return R.file_audit(_t(spark, root, "file_registry"), _t(spark, root, "process_log"))

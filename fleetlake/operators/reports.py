@@ -309,3 +309,54 @@ def unknown_fields_report(files: DataFrame, known: tuple[str, ...] = ("hr", "l")
     fields = candidates.select("path", F.explode(F.array_distinct("_keys")).alias("field")).filter(
         ~F.col("field").isin(*known))
     return fields.groupBy("field").agg(F.count_distinct("path").alias("files"), F.min("path").alias("first_path"))
+
+
+def fleet_daily_summary(gold: DataFrame) -> DataFrame:
+    """Per snapshot day: buses, lines, snapshots and (bus, minute) observations, accessible buses, mean lag.
+
+    Gold copies count once: every count is distinct, and the lag is averaged
+    over distinct (bus, minute, line, fix) rows as in the delay report.
+    """
+    rows = gold.filter(F.col("dt_delta").isNotNull()).withColumn("day", F.to_date("dt_delta"))
+    per_bus = rows.filter(F.col("cd_prefixo_veiculo").isNotNull()).groupBy("day", "cd_prefixo_veiculo").agg(
+        F.count_distinct("dt_delta").alias("_obs"), F.max(F.col("flg_acessibilidade").cast("int")).alias("_acc"))
+    buses = per_bus.groupBy("day").agg(
+        F.count("*").alias("buses"), F.sum("_obs").cast("bigint").alias("observations"),
+        F.count_if(F.col("_acc") == 1).alias("accessible_buses"))
+    other = rows.groupBy("day").agg(F.count_distinct("cd_linha").alias("lines"),
+                                    F.count_distinct("dt_delta").alias("snapshots"))
+    lags = _gold_lags(gold.filter(F.col("dt_delta").isNotNull())).groupBy(F.to_date("dt_delta").alias("day")).agg(
+        F.avg("lag_s").alias("mean_lag_s"))
+    out = other.join(buses, on="day", how="left").join(lags, on="day", how="left")
+    return out.select("day", F.coalesce("buses", F.lit(0)).cast("bigint").alias("buses"), "lines", "snapshots",
+                      F.coalesce("observations", F.lit(0)).cast("bigint").alias("observations"),
+                      F.coalesce("accessible_buses", F.lit(0)).cast("bigint").alias("accessible_buses"), "mean_lag_s")
+
+
+# A registry file name as the process log quotes it.
+LOGGED_FILE = r"(api/[^ :]*?\.json)"
+
+
+def file_audit(registry: DataFrame, log: DataFrame) -> DataFrame:
+    """Per registered file name: attempts, logged outcomes and whether any load succeeded.
+
+    Process-log rows name their file in the message; rows of other processes
+    (stage runs) name none and are left out.  status is 'loaded' when a
+    success was logged, 'failed' when only failures or empty outcomes were,
+    and 'unlogged' when the registry holds attempts the log never mentions.
+    """
+    attempts = registry.groupBy("nm_arquivo").agg(
+        F.count("*").alias("attempts"), F.max("dt_processamento").alias("last_attempt"))
+    named = log.select(F.regexp_extract("ds_log", LOGGED_FILE, 1).alias("nm_arquivo"), "ds_status",
+                       "qtde_registro", "dt_processamento").filter(F.col("nm_arquivo") != "")
+    outcomes = named.groupBy("nm_arquivo").agg(
+        F.count("*").alias("outcomes"), F.count_if(F.col("ds_status") == 1).alias("successes"),
+        F.coalesce(F.sum(F.when(F.col("ds_status") == 1, F.col("qtde_registro"))), F.lit(0)).cast("bigint")
+        .alias("rows_logged"), F.max("dt_processamento").alias("last_outcome"))
+    out = attempts.join(outcomes, on="nm_arquivo", how="left")
+    status = (F.when(F.col("successes") > 0, F.lit("loaded")).when(F.col("outcomes") > 0, F.lit("failed"))
+              .otherwise(F.lit("unlogged")))
+    return out.select("nm_arquivo", "attempts", F.coalesce("outcomes", F.lit(0)).cast("bigint").alias("outcomes"),
+                      F.coalesce("successes", F.lit(0)).cast("bigint").alias("successes"),
+                      F.coalesce("rows_logged", F.lit(0)).cast("bigint").alias("rows_logged"),
+                      "last_attempt", "last_outcome", status.alias("status"))
