@@ -99,16 +99,19 @@ def raw_to_bronze(spark: SparkSession, files: DataFrame, lake: Lake, now: dateti
                   landing_root: str | None = None, archive_root: str | None = None) -> DataFrame:
     """Loads eligible landed files into bronze, with registry, trusted copy, log and quarantine.
 
-    `files` has the binary-file source's columns.  Without `reload`, files whose
-    id bronze already holds are skipped, so a rerun adds nothing; with `reload`
-    their earlier trusted and bronze output is replaced.  With `landing_root`
+    `files` has the binary-file source's columns.  Without `reload`, files
+    already handled (loaded, empty or quarantined, as recorded last in the
+    handled-files table) or whose id bronze holds are skipped, so a rerun adds
+    and logs nothing; with `reload` their earlier trusted and bronze output is
+    replaced.  With `landing_root`
     and `archive_root`, loaded and empty files are moved to the archive.
     Returns the bronze rows written by this run.
     """
     eligible = select_files(files, days)
     if not reload:
-        loaded = lake.read(spark, "bronze").select("id_arquivo").distinct()
-        eligible = eligible.join(loaded, on="id_arquivo", how="left_anti")
+        done = (lake.read(spark, "bronze").select("id_arquivo")
+                .unionByName(lake.read(spark, "handled_files").select("id_arquivo")).distinct())
+        eligible = eligible.join(done, on="id_arquivo", how="left_anti")
 
     # Register each attempt before its body is read; only path and length are scanned here.
     known = lake.read(spark, "registry").select("id")
@@ -125,6 +128,10 @@ def raw_to_bronze(spark: SparkSession, files: DataFrame, lake: Lake, now: dateti
         if landing_root and archive_root:
             done = classified.filter(F.col("status").isin("ok", "empty")).select("path")
             move_objects(done, landing_root, archive_root, "path").count()
+        # Last: a file counts as handled only once all of the above is written.
+        _append(spark, lake, "handled_files", classified.select(
+            P.file_id(P.relative_name("path")).alias("id_arquivo"), "path", "status",
+            _now_local(now).alias("dt_processamento")))
     finally:
         classified.unpersist()
     return spark.read.parquet(lake.path("bronze")).filter(
