@@ -7,6 +7,8 @@ gives the same answer whatever `spark.sql.session.timeZone` the cluster uses.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,6 +78,15 @@ def instant_of(wall: Column | str, tz: str = SAO_PAULO) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), utc_wall))
 
 
+def wall_literal(value: datetime) -> Column:
+    """A wall-clock literal (`timestamp_ntz`) that no time zone can shift.
+
+    A naive Python datetime would be read in the Python process's zone and
+    converted in the session's; going through text keeps it as written.
+    """
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_dash(day: Column | str) -> Column:
     """A date as yyyy-MM-dd text."""
     return F.date_format(_col(day), "yyyy-MM-dd")

@@ -55,7 +55,7 @@ def after_high_water(rows: DataFrame, mark: Column | datetime | None, col: str =
     """
     if mark is None:
         return rows
-    m = mark if isinstance(mark, Column) else F.lit(mark).cast("timestamp_ntz")
+    m = mark if isinstance(mark, Column) else clock.wall_literal(mark)
     return rows.filter(m.isNull() | (F.col(col) > m))
 
 
@@ -99,7 +99,7 @@ def loaded_after(mark: datetime | None) -> Column | None:
     """
     if mark is None:
         return None
-    return F.col("dt_processamento") > F.lit(mark).cast("timestamp_ntz") - F.expr("INTERVAL 12 HOURS")
+    return F.col("dt_processamento") > clock.wall_literal(mark) - F.expr("INTERVAL 12 HOURS")
 
 
 def promote_to_silver(bronze: DataFrame, now: datetime, mark: Column | datetime | None = None) -> DataFrame:

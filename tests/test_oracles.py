@@ -37,3 +37,21 @@ def test_matches_oracle(spark, request, name, tables):
     cols, expected = duck((SQL_DIR / f"{name}.sql").read_text(), tables_dir)
     ok, why = rows_equal(rows, df.columns, expected, cols)
     assert ok, why
+
+
+ZONE_SENSITIVE = [n for n in ("after_high_water", "landing_latency", "reporting_delay", "local_load_time",
+                              "snapshot_gaps", "register_files", "freshness_by_layer") if n in JOBS]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_the_session_zone(spark, sf001, name):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = JOBS[name](spark, sf001)
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    cols, expected = duck((SQL_DIR / f"{name}.sql").read_text(), sf001)
+    ok, why = rows_equal(rows, df.columns, expected, cols)
+    assert ok, why
