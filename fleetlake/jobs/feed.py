@@ -43,14 +43,16 @@ def encode_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return SN.encode_snapshots(docs).select("fetch_id", "bytes")
 
 
+# Bodies that do not parse have a null document, and exploding a null array
+# gives no rows: no filter is needed, and none would re-run the parse below it.
+
+
 def explode_lines(spark: SparkSession, root: str) -> DataFrame:
-    docs = SN.decode_snapshots(_payloads(spark, root))
-    return SN.explode_lines(docs.filter(F.col("doc.l").isNotNull()), keep=["fetch_id"])
+    return SN.explode_lines(SN.decode_snapshots(_payloads(spark, root)), keep=["fetch_id"])
 
 
 def explode_vehicles(spark: SparkSession, root: str) -> DataFrame:
-    docs = SN.decode_snapshots(_payloads(spark, root))
-    return SN.explode_vehicles(docs.filter(F.col("doc").isNotNull()), keep=["fetch_id"])
+    return SN.explode_vehicles(SN.decode_snapshots(_payloads(spark, root)), keep=["fetch_id"])
 
 
 def classify_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -58,8 +60,9 @@ def classify_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stamp_lineage(spark: SparkSession, root: str) -> DataFrame:
-    ok = SN.classify_snapshots(_files(spark, root)).filter(F.col("status") == "ok")
-    rows = SN.explode_vehicles(ok, keep=["path"])
+    classified = SN.classify_snapshots(_files(spark, root))
+    ok_docs = classified.withColumn("doc", F.when(F.col("status") == "ok", F.col("doc")))
+    rows = SN.explode_vehicles(ok_docs, keep=["path"])
     return SN.stamp_lineage(rows).select("path", "p", "id_arquivo")
 
 
