@@ -67,3 +67,25 @@ def test_pack_unpack_round_trip(spark, sf001):
     assert whole.exceptAll(sent).count() == 0 and sent.exceptAll(whole).count() == 0
     sizes = chunks.filter(F.col("chunk_id") < F.col("chunk_count") - 1).select(F.octet_length("value")).distinct()
     assert [r[0] for r in sizes.collect()] in ([], [1000])
+
+
+def test_chunk_then_reassemble_is_identity_for_any_text_and_size(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts=st.lists(st.text(min_size=1, max_size=300), min_size=1, max_size=6),
+           size=st.integers(min_value=1, max_value=64), seed=st.integers(0, 1000))
+    def check(texts, size, seed):
+        payloads = spark.createDataFrame(list(enumerate(texts)), "fetch_id bigint, body string")
+        chunks = M.chunk_payloads(payloads, size).select(
+            F.concat(F.lit("k"), F.col("fetch_id").cast("string")).alias("snapshot_key"), "chunk_id", "chunk_count", "value")
+        # Redeliver every chunk once more and shuffle the order.
+        records = M.pack_records(chunks.unionByName(chunks).orderBy(F.rand(seed))).select(
+            "key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+            F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+            F.lit(0).alias("timestampType"), "headers")
+        got = {r.snapshot_key: bytes(r.payload).decode("utf-8") for r in M.reassemble_chunks(records).collect()}
+        assert got == {f"k{i}": t for i, t in enumerate(texts)}
+
+    check()
