@@ -83,9 +83,18 @@ def windowed_line_counts(silver: DataFrame, width: str = "10 minutes", lateness:
 
 
 def stream_busiest_lines_windowed(spark: SparkSession, silver: DataFrame, path: str, checkpoint: str,
-                                  trigger: dict | None = None) -> StreamingQuery:
-    """Keeps a table of per-window line counts, upserted by (window_start, cl) as windows update."""
+                                  trigger: dict | None = None, mode: str = "update") -> StreamingQuery:
+    """Per-window distinct buses per line, as a stream.
+
+    mode="append" emits each window once, when the watermark passes its end,
+    through Spark's exactly-once file sink (for alerting on closed windows).
+    mode="update" keeps a table upserted by (window_start, cl) as windows
+    change, so it also holds the windows the watermark has not closed yet.
+    """
     counts = windowed_line_counts(silver)
+    if mode == "append":
+        return _start(counts.writeStream.format("parquet").option("path", path).outputMode("append"),
+                      checkpoint, trigger)
 
     def write(batch: DataFrame, epoch: int) -> None:
         upsert(spark, path, batch, ["window_start", "cl"])

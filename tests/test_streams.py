@@ -80,3 +80,20 @@ def test_dwells_match_a_plain_python_scan(spark, odd):
             want.append((fixes[i][0], fixes[i][1], fixes[j - 1][1], j - i))
         i = j
     assert got == want
+
+
+def test_append_mode_emits_only_closed_windows(spark, sf001):
+    out, ckpt = tempfile.mkdtemp(prefix="win-"), tempfile.mkdtemp(prefix="ckpt-")
+    silver = read_table(spark, sf001, "silver_positions")
+    from fleetlake.sources.tables import read_stream_table
+
+    SJ.stream_busiest_lines_windowed(spark, read_stream_table(spark, sf001, "silver_positions"), out, ckpt,
+                                     mode="append").awaitTermination()
+    closed = spark.read.parquet(out)
+    latest = silver.agg(F.max("dt_delta")).first()[0]
+    # Only windows ending at or before the watermark (latest minus 30 minutes) are emitted.
+    closes = F.col("window_start") + F.expr("INTERVAL 10 MINUTES")
+    assert closed.count() > 0
+    assert closed.filter(closes > F.lit(latest) - F.expr("INTERVAL 30 MINUTES")).count() == 0
+    full = JS.stream_busiest_lines_windowed(spark, sf001)
+    assert closed.select("window_start", "cl", "vehicles", "observations").exceptAll(full).count() == 0
