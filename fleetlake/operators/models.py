@@ -41,6 +41,19 @@ def _neighbourhood(centres: DataFrame) -> DataFrame:
             .withColumn("cy", F.col("cy") + F.col("o.dy")).withColumn("cx", F.col("cx") + F.col("o.dx")).drop("o"))
 
 
+def _settled(before: DataFrame, after: DataFrame, key: str, lat: str, lon: str, tolerance_m: float = 1.0) -> bool:
+    """Whether an iteration changed nothing: same keys, and no point moved more than `tolerance_m`.
+
+    One small aggregate per iteration decides whether to stop; the centres
+    themselves never leave the cluster.
+    """
+    b = before.select(key, F.col(lat).alias("_lat0"), F.col(lon).alias("_lon0"))
+    joined = after.join(b, on=key, how="full")
+    moved = geo.haversine_m("_lat0", "_lon0", lat, lon)
+    changed = joined.filter(F.col("_lat0").isNull() | F.col(lat).isNull() | (moved > tolerance_m))
+    return changed.isEmpty()
+
+
 def _merge_close(centres: DataFrame, radius_m: float) -> DataFrame:
     """Merges centres closer than `radius_m` into the one with the smallest id (point-weighted mean)."""
     other = _neighbourhood(centres.select(F.col("cid").alias("cid2"), "c_lat", "c_lon")).select(
@@ -69,6 +82,7 @@ def stop_location_clusters(silver: DataFrame, radius_m: float = 100.0, iteration
     pts = pts.checkpoint()
     centres = pts.groupBy("cy", "cx").agg(F.avg("lat").alias("c_lat"), F.avg("lon").alias("c_lon")).select(
         F.concat_ws(":", "cy", "cx").alias("cid"), "c_lat", "c_lon")
+    centres = centres.checkpoint()
     for _ in range(iterations):
         cand = pts.join(_neighbourhood(centres), on=["cy", "cx"])
         cand = cand.withColumn("d", geo.haversine_m("lat", "lon", "c_lat", "c_lon")).filter(F.col("d") <= radius_m)
@@ -76,7 +90,9 @@ def stop_location_clusters(silver: DataFrame, radius_m: float = 100.0, iteration
         assigned = cand.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
         moved = assigned.groupBy("cid").agg(F.avg("lat").alias("c_lat"), F.avg("lon").alias("c_lon"),
                                             F.count("*").alias("n"))
-        centres = _merge_close(moved, radius_m).checkpoint()
+        previous, centres = centres, _merge_close(moved, radius_m).checkpoint()
+        if _settled(previous, centres, "cid", "c_lat", "c_lon"):
+            break
     cand = pts.join(_neighbourhood(centres), on=["cy", "cx"])
     cand = cand.withColumn("d", geo.haversine_m("lat", "lon", "c_lat", "c_lon")).filter(F.col("d") <= radius_m)
     w = Window.partitionBy("pid").orderBy(F.col("d").asc(), F.col("cid").asc())
@@ -103,7 +119,7 @@ def route_shape_estimation(silver: DataFrame, vertices: int = 24, iterations: in
     1/4).  A line direction has only `vertices` vertices, so the per-fix
     search is bounded.
     """
-    rows = trip_rows(silver)
+    rows = trip_rows(silver).checkpoint()
     ends = rows.groupBy("p", "start").agg(F.max("dt_delta").alias("end"))
     trips = rows.join(ends, on=["p", "start"]).filter(F.col("end") > F.col("start"))
     f = fixes(silver).select("p", "dt_delta", "py", "px")
@@ -130,23 +146,26 @@ def route_shape_estimation(silver: DataFrame, vertices: int = 24, iterations: in
               for c, v in (("m_lat", "v_lat"), ("m_lon", "v_lon"))])
         shape = smooth.checkpoint()
     ordered = shape.withColumn("seq", (F.row_number().over(line) - 1).cast("int"))
+    if "n_points" not in ordered.columns:
+        ordered = ordered.withColumn("n_points", F.lit(0).cast("bigint"))
     return ordered.select("cl", "sl", "seq", F.col("v_lat").alias("lat"), F.col("v_lon").alias("lon"), "n_points")
 
 
 def train_position_model(silver: DataFrame) -> DataFrame:
     """Per line: robust centre and spread of latitude, longitude and fix-to-snapshot lag.
 
-    Medians and median absolute deviations come from approximate percentiles,
-    which are single-pass, mergeable sketches per line.
+    Medians and median absolute deviations come from approximate percentiles
+    (rank error about 1 %, ample for scoring), which are single-pass,
+    mergeable sketches per line.
     """
     lag = clock.lag_seconds("ta", "dt_delta")
     rows = silver.filter(F.col("cl").isNotNull() & geo.has_position("py", "px")).select(
         "cl", "py", "px", lag.cast("double").alias("lag_s"))
     med = rows.groupBy("cl").agg(
         F.count("*").alias("n_train"),
-        *[F.percentile_approx(c, 0.5, 1000).alias(f"med_{c}") for c in ("py", "px", "lag_s")])
+        *[F.percentile_approx(c, 0.5, 100).alias(f"med_{c}") for c in ("py", "px", "lag_s")])
     dev = rows.join(med, on="cl").groupBy("cl").agg(
-        *[F.percentile_approx(F.abs(F.col(c) - F.col(f"med_{c}")), 0.5, 1000).alias(f"mad_{c}")
+        *[F.percentile_approx(F.abs(F.col(c) - F.col(f"med_{c}")), 0.5, 100).alias(f"mad_{c}")
           for c in ("py", "px", "lag_s")])
     return med.join(dev, on="cl")
 

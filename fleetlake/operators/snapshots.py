@@ -68,11 +68,22 @@ def classify_snapshots(files: DataFrame) -> DataFrame:
     )
 
 
+def _elements(array, index: str, value: str) -> list[Column]:
+    """Generator columns for the elements of `array`, to be kept where `index` is not null.
+
+    `posexplode_outer` plus that filter equals `explode`, but Spark infers no
+    "array is non-empty" filter from it.  Such an inferred filter would be
+    pushed below earlier operators and re-run the JSON parse that built the
+    array.
+    """
+    return [F.posexplode_outer(array).alias(index, value)]
+
+
 def explode_lines(docs: DataFrame, doc: str = "doc", keep: list[str] | None = None) -> DataFrame:
     """One row per non-null element of `l`, carrying `hr`; lines without vehicles are kept."""
     keep = keep or []
-    lines = docs.select(*keep, F.col(doc)["hr"].alias("hr"), F.explode(F.col(doc)["l"]).alias("line"))
-    return lines.filter(F.col("line").isNotNull()).select(
+    lines = docs.select(*keep, F.col(doc)["hr"].alias("hr"), *_elements(F.col(doc)["l"], "_li", "line"))
+    return lines.filter(F.col("_li").isNotNull() & F.col("line").isNotNull()).select(
         *keep, "hr", *[F.col("line")[f].alias(f) for f in LINE_FIELDS],
         F.when(F.col("line")["vs"].isNull(), F.lit(0)).otherwise(F.size(F.col("line")["vs"])).alias("n_vs"),
     )
@@ -84,11 +95,12 @@ def explode_vehicles(docs: DataFrame, doc: str = "doc", keep: list[str] | None =
     Lines whose `vs` is empty or null give no row; repeated vehicles stay repeated.
     """
     keep = keep or []
-    lines = docs.select(*keep, F.col(doc)["hr"].alias("hr"), F.explode(F.col(doc)["l"]).alias("line"))
+    lines = docs.select(*keep, F.col(doc)["hr"].alias("hr"), *_elements(F.col(doc)["l"], "_li", "line"))
+    lines = lines.filter(F.col("_li").isNotNull())
     vehicles = lines.select(
         *keep, "hr", *[F.col("line")[f].alias(f) for f in LINE_FIELDS],
-        F.explode(F.col("line")["vs"]).alias("v"),
-    )
+        *_elements(F.col("line")["vs"], "_vi", "v"),
+    ).filter(F.col("_vi").isNotNull())
     return vehicles.select(
         *keep, "hr", *LINE_FIELDS,
         F.col("v")["p"].alias("p"), F.col("v")["a"].alias("a"), F.col("v")["ta"].alias("ta"),

@@ -12,8 +12,18 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of a folder of Parquet tables."""
-    return spark.read.parquet(table_path(root, name))
+    """One table of a folder of Parquet tables, spread over the cluster's cores.
+
+    A table stored as fewer row groups than the cluster has cores would be
+    scanned, parsed and scored by that few tasks; such a read is spread
+    round-robin first.  A large table already has more splits than cores and
+    is left as Spark plans it.  Filters and column pruning still reach the scan.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:

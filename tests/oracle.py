@@ -35,7 +35,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("f", "nan")
-        return ("f", float(f"{v:.9g}"))
+        return ("f", float(v))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return ("b", bytes(v))
     if hasattr(v, "asDict"):
@@ -51,8 +51,26 @@ def _norm(v):
     return ("s", str(v)) if v is not None else ("n", None)
 
 
+def _coarse(v):
+    """A sort key that rounds floats, so rows differing only in the last digits sort together."""
+    if isinstance(v, tuple) and len(v) == 2 and v[0] == "f" and isinstance(v[1], float):
+        return ("f", float(f"{v[1]:.6g}"))
+    if isinstance(v, tuple) and len(v) == 2 and isinstance(v[1], tuple):
+        return (v[0], tuple(_coarse(x) for x in v[1]))
+    return v
+
+
 def _key(row):
-    return tuple(repr(x) for x in row)
+    return tuple(repr(_coarse(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    """Equal, with floats compared to a relative 1e-9 (sums depend on the order of addition)."""
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        if len(a) == 2 and a[0] == b[0] == "f" and isinstance(a[1], float) and isinstance(b[1], float):
+            return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-9)
+        return all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_equal(spark_rows, spark_cols, duck_rows, duck_cols) -> tuple[bool, str]:
@@ -64,6 +82,6 @@ def rows_equal(spark_rows, spark_cols, duck_rows, duck_cols) -> tuple[bool, str]
     if len(a) != len(b):
         return False, f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
     for x, y in zip(a, b):
-        if x != y:
+        if not _close(x, y):
             return False, f"first difference:\n spark  {x}\n duckdb {y}"
     return True, ""
