@@ -19,7 +19,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     round-robin first.  A large table already has more splits than cores and
     is left as Spark plans it.  Filters and column pruning still reach the scan.
     """
-    df = spark.read.parquet(table_path(root, name))
+    return spread(spark, spark.read.parquet(table_path(root, name)))
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """`df` spread round-robin over the cores when its scan has fewer splits than cores."""
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
