@@ -172,10 +172,18 @@ def position_quarantine(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("reason", quarantine_reason())
 
 
-def approx_distinct_vehicles_daily(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct buses per day and line with a HyperLogLog++ sketch per group."""
+def approx_distinct_vehicles_daily(bronze: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Approximate distinct buses per day and line with one HyperLogLog sketch per group.
+
+    The DataSketches HLL that Spark ships keeps small groups as exact lists and
+    moves to 2**lg_config_k registers (about 2.6 KB at 12) only when they grow,
+    with a relative standard error of about 1.04 / sqrt(2**12) = 1.6 %.
+    Sketches merge, so partial per-task sketches are combined after the
+    shuffle; repeated rows do not change them.
+    """
+    sketch = F.hll_sketch_agg("p", lg_config_k)
     return bronze.groupBy(F.to_date("dt_processamento").alias("day"), "cl").agg(
-        F.approx_count_distinct("p", rsd).cast("double").alias("vehicles_est"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("vehicles_est"))
 
 
 def ingestion_health(log: DataFrame) -> DataFrame:
