@@ -79,3 +79,12 @@ def test_log_outcomes_match_statuses(spark, sf001):
         assert r.ds_status == (1 if status[path].status == "ok" else 0)
         assert r.qtde_registro == (status[path].n_vehicles if status[path].status == "ok" else 0)
         assert len(r.ds_log) <= 1000 and path.removeprefix("raw/") in r.ds_log
+
+
+def test_repeated_rows_do_not_change_the_distinct_estimate(spark, odd):
+    from fleetlake.operators import reports as R
+
+    bronze = read_table(spark, odd, "bronze_positions")
+    once = R.approx_distinct_vehicles_daily(bronze)
+    twice = R.approx_distinct_vehicles_daily(bronze.unionByName(bronze))
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
