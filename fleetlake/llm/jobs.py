@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import sharding, suffixes
+from fleetlake.llm import languages, secrets, sharding, suffixes
 from fleetlake.session import run_dir
 
 
@@ -46,3 +46,22 @@ def test_passages(spark: SparkSession, tables: str) -> DataFrame:
         (hit > 0).alias("contaminated"),
         "found.longest",
     )
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in each document: counts of the known shapes and all spans."""
+    found = secrets.find_secrets(_table(spark, tables, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] != "literal")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"), F.sha2(line(known), 256).alias("base_sha256"), line(F.col("spans")).alias("spans")
+    )
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones; `held_out` marks the rest."""
+    docs = _table(spark, tables, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = languages.fit_languages(docs.where(~held_out))
+    return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), F.col("language.language").alias("lang_pred"), "language.score")
