@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import languages, secrets, sharding, suffixes
+from fleetlake.llm import bpe, languages, secrets, sharding, suffixes, token_counts
 from fleetlake.session import run_dir
 
 
@@ -65,3 +65,22 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = languages.fit_languages(docs.where(~held_out))
     return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), F.col("language.language").alias("lang_pred"), "language.score")
+
+
+def token_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to.
+
+    `tokenizers` is the folder of tokenizer files, TOKENIZER_DIR by default.
+    """
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = bpe.encode_texts(_table(spark, tables, "documents").select("doc_id", "text"), file)
+    return bpe.decode_ids(docs, file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def document_token_counts(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is over 1,024 tokens."""
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(_table(spark, tables, "documents"), file)
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
