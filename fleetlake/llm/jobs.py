@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import bpe, languages, secrets, sharding, suffixes, token_counts
+from fleetlake.llm import bpe, languages, licenses, secrets, sharding, suffixes, token_counts
 from fleetlake.session import run_dir
 
 
@@ -84,3 +84,21 @@ def document_token_counts(spark: SparkSession, tables: str, tokenizers: str | No
     file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counted = token_counts.count_tokens(_table(spark, tables, "documents"), file)
     return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def license_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """License phrases and labels of each document."""
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    found = licenses.find_licenses(_table(spark, tables, "documents"), phrases)
+    starts, base, ruled = F.col("licenses.places.start"), F.col("licenses.places.label"), F.col("licenses.detections.label")
+    line = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        F.col("licenses.n_words").cast("long").alias("n_words"),
+        F.size(starts).cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"),
+        line(base).alias("base_labels"),
+        line(F.concat(base, ruled)).alias("labels"),
+        F.coalesce(F.array_max(F.concat("licenses.detections.score", F.transform(base, lambda _: F.lit(0.7)))), F.lit(0.0)).alias("score"),
+    )
