@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import bpe, languages, licenses, secrets, sharding, suffixes, token_counts
+from fleetlake.llm import bpe, jaccard, languages, licenses, quality, secrets, sharding, suffixes, token_counts
 from fleetlake.session import run_dir
 
 
@@ -102,3 +102,22 @@ def license_labels(spark: SparkSession, tables: str) -> DataFrame:
         line(F.concat(base, ruled)).alias("labels"),
         F.coalesce(F.array_max(F.concat("licenses.detections.score", F.transform(base, lambda _: F.lit(0.7)))), F.lit(0.0)).alias("score"),
     )
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality signals of each document and whether to keep it; labelled good documents set the cutoffs by language."""
+    path = run_dir(spark, "signals")
+    quality.measure(_table(spark, tables, "documents"), keep=("doc_id", "lang")).write.parquet(path)
+    measured = spark.read.parquet(path)
+    labels = _table(spark, tables, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    judged = quality.apply_cutoffs(measured, quality.fit_cutoffs(measured, labels.where("quality = 1")))
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"), (~base_failed & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents linked by at least 75 % of their five-word shingles, as connected groups."""
+    found = jaccard.similar_groups(_table(spark, tables, "documents"))
+    return found.select("doc_id", "n_shingles", F.col("group").alias("component_id"))
