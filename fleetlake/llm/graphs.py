@@ -21,10 +21,9 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates between pointing larger neighbours and smaller neighbours of each node to its
     smallest one, until only stars are left: a few rounds, whatever the size.  Each round
-    aggregates before it shuffles; nothing is collected but two checksums.
+    aggregates before it shuffles; nothing is collected but one flag.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
@@ -32,11 +31,10 @@ def components(links: DataFrame) -> DataFrame:
         least = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         edges = written(smaller.select("e.a", "e.b").where("a != b").distinct(), "stars")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == state:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out")).unionAll(edges.select(F.col("b").alias("node"), F.lit(None).cast("int").alias("out")).distinct())
+        if ends.groupBy("node").agg(F.count("out").alias("out"), F.count("*").alias("n")).where("out > 1 or out = 1 and n > 1").isEmpty():
             roots = edges.select(F.col("b").alias("node")).distinct()
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(roots.select("node", F.col("node").alias("root")))
-        state = now
 
 
 def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

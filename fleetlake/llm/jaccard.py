@@ -233,9 +233,8 @@ def _node_filter(nodes: DataFrame) -> np.ndarray:
     slot = F.col("node").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
     bits = nodes.select(F.bitmap_bucket_number(slot).alias("k"), F.bitmap_bit_position(slot).alias("bit")).groupBy("k").agg(F.bitmap_construct_agg("bit").alias("bits"))
     table = np.zeros(FILTER_BITS // 8, np.uint8)
-    for r in bits.toLocalIterator():
-        block = np.frombuffer(r["bits"], np.uint8)
-        table[(r["k"] - 1) * 4096 :][: len(block)] = block
+    for k, block in zip(*(c.to_pylist() for c in bits.toArrow().columns)):
+        table[(k - 1) * 4096 :][: len(block)] = np.frombuffer(block, np.uint8)
     return table
 
 

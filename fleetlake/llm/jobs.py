@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import bpe, jaccard, languages, licenses, quality, secrets, sharding, suffixes, token_counts
+from fleetlake.llm import bpe, jaccard, languages, licenses, passages, quality, secrets, sharding, suffixes, token_counts
 from fleetlake.session import run_dir
 
 
@@ -33,7 +33,7 @@ def shuffled_shards(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def test_passages(spark: SparkSession, tables: str) -> DataFrame:
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document stand in 10-word windows of benchmark items, and in which items."""
     found = suffixes.find_test_passages(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
     hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
@@ -121,3 +121,9 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Documents linked by at least 75 % of their five-word shingles, as connected groups."""
     found = jaccard.similar_groups(_table(spark, tables, "documents"))
     return found.select("doc_id", "n_shingles", F.col("group").alias("component_id"))
+
+
+def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that share a passage of 50 words or more with another document."""
+    found = passages.repeated_passages(_table(spark, tables, "documents"))
+    return found.withColumnRenamed("group", "group_id")
