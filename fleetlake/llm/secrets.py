@@ -29,7 +29,7 @@ ASSIGN_CHARS, ACCESS_CHARS = 6, 20
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "apikey": 1.0, "api_key": 1.0, "api-key": 1.0,
     "privatekey": 1.0, "private_key": 1.0, "private-key": 1.0, "accesskey": 0.9, "access_key": 0.9, "access-key": 0.9, "credential": 0.9, "auth": 0.7,
-}
+}
 _SENSITIVE = re.compile("|".join(sorted(SENSITIVE, key=len, reverse=True)))
 #: A name, an assignment sign, then a quoted literal or a bare word.
 _PAIR = re.compile(r"""(?<![\w$.-])["']?([A-Za-z_$][\w$.-]*+)["']?[ \t]*+(?:=>|:=|=(?!=)|:(?![:/]))[ \t]*+(?:"([^"\n]*+)"|'([^'\n]*+)'|`([^`\n]*+)`|([^\s"'`;,(){}\[\]<>]++))""", re.ASCII)

@@ -82,26 +82,29 @@ def _bound(words: np.ndarray, order: np.ndarray, lo: np.ndarray, hi: np.ndarray,
     return lo
 
 
-def search(tests: TestSuffixes, words: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each test suffix: the locations of its window, and of its longest match, as ranges of the suffix array."""
+def search(tests: TestSuffixes, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The suffix array of `words`, and for each test suffix its range there: all places that hold its window."""
     order = suffix_array(words, tests.longest)
     padded = np.concatenate([words, np.zeros(tests.longest + 1, words.dtype)])
-    n = len(tests.start)
-    lo, hi = np.zeros(n, np.int64), np.full(n, len(order))
-    window_lo, window_hi, length = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, np.int64)
-    active = np.arange(n)
-    for depth in range(tests.longest):
-        active = active[tests.left[active] > depth]
-        if not len(active):
-            break
+    lo, hi = np.zeros(len(tests.start), np.int64), np.full(len(tests.start), len(order))
+    active, depth = np.arange(len(lo)), 0
+    while len(active := active[tests.need[active] > depth]):
         word = tests.words[tests.start[active] + depth]
-        a = _bound(padded, order, lo[active], hi[active], depth, word)
-        b = _bound(padded, order, a, hi[active], depth, word + 1)
-        active, a, b = active[a < b], a[a < b], b[a < b]
-        lo[active], hi[active], length[active] = a, b, depth + 1
-        full = active[tests.need[active] == depth + 1]
-        window_lo[full], window_hi[full] = lo[full], hi[full]
-    return order, window_lo, window_hi, lo, hi, length
+        lo[active] = _bound(padded, order, lo[active], hi[active], depth, word)
+        hi[active] = _bound(padded, order, lo[active], hi[active], depth, word + 1)
+        active, depth = active[lo[active] < hi[active]], depth + 1
+    return order, lo, hi
+
+
+def _match_lengths(tests: TestSuffixes, words: np.ndarray, suffix: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """How many words each test suffix shares with the text at a place that holds its window."""
+    length, grow = tests.need[suffix].copy(), np.arange(len(suffix))
+    words = np.append(words, 0)
+    while len(grow := grow[tests.left[suffix[grow]] > length[grow]]):
+        n = length[grow]
+        grow = grow[words[place[grow] + n] == tests.words[tests.start[suffix[grow]] + n]]
+        length[grow] += 1
+    return length
 
 
 def _spread(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,14 +131,14 @@ def _passages(tests: TestSuffixes, texts: pa.Array) -> tuple[np.ndarray, dict[in
     if not keep.any():
         return count, {}
     _, places = _spread(cuts[:-1][keep] + 1, cuts[:-1][keep] + size[keep] + 2)  # each run and the cut after it
-    order, window_lo, window_hi, lo, hi, length = search(tests, line[places])
-    hit = np.flatnonzero(window_lo < window_hi)
+    order, lo, hi = search(tests, line[places])
+    hit = np.flatnonzero(lo < hi)
     if not len(hit):
         return count, {}
     text_of = np.zeros(len(line), np.int64)
     text_of[1 + np.arange(len(doc)) + doc] = doc
     # Hit words: each different window marks its locations once.
-    ranges = np.unique(np.stack([window_lo[hit], window_hi[hit], tests.need[hit]]), axis=1)
+    ranges = np.unique(np.stack([lo[hit], hi[hit], tests.need[hit]]), axis=1)
     which, at = _spread(ranges[0], ranges[1])
     begin, need = places[order[at]], ranges[2][which]
     level = np.zeros(len(line) + 1, np.int64)
@@ -144,19 +147,18 @@ def _passages(tests: TestSuffixes, texts: pa.Array) -> tuple[np.ndarray, dict[in
     covered = np.cumsum(level) > 0
     edges = np.diff(np.concatenate([[False], covered]).view(np.int8))
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    which, at = _spread(window_lo[hit], window_hi[hit])
-    pairs = np.unique(text_of[places[order[at]]] * len(tests.ids) + tests.item[hit][which])
-    best = np.flatnonzero((length >= tests.need) & (lo < hi))
-    which, at = _spread(lo[best], hi[best])
-    where, suffix = places[order[at]], best[which]
-    rank = np.lexsort((tests.item[suffix], where, -length[suffix], text_of[where]))
+    which, at = _spread(lo[hit], hi[hit])
+    suffix, where = hit[which], places[order[at]]
+    pairs = np.unique(text_of[where] * len(tests.ids) + tests.item[suffix])
+    length = _match_lengths(tests, line[places], suffix, order[at])
+    rank = np.lexsort((tests.item[suffix], where, -length, text_of[where]))
     _, top = np.unique(text_of[where][rank], return_index=True)
     out: dict[int, tuple] = {}
     first = words.first[:-1] + np.arange(len(count)) + 1  # place of each text's first word in `line`
     for k in top:
         i = rank[k]
         d = text_of[where[i]]
-        out[int(d)] = ([], [], (int(where[i] - first[d]), int(length[suffix[i]]), tests.ids[tests.item[suffix[i]]]))
+        out[int(d)] = ([], [], (int(where[i] - first[d]), int(length[i]), tests.ids[tests.item[suffix[i]]]))
     for a, b in zip(starts, ends):
         d = int(text_of[a])
         out[d][0].append((int(a - first[d]), int(b - first[d])))
