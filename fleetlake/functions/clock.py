@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 SAO_PAULO = "America/Sao_Paulo"
 
 # A snapshot hour is exactly two digits 00-23, a colon and two digits 00-59.
-HHMM_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+HHMM_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 # A position fix time: yyyy-MM-ddTHH:mm:ss followed by Z or a numeric offset.
-ISO_FIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+ISO_FIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -109,3 +109,10 @@ def lag_seconds(ta: Column | str, snapshot: Column | str, tz: str = SAO_PAULO) -
     diff = F.unix_seconds(instant_of(snapshot, tz)) - F.unix_seconds(fix_instant(ta))
     # greatest() skips nulls, so an unparsable fix must stay null explicitly.
     return F.when(diff.isNotNull(), F.greatest(diff, F.lit(0).cast("bigint")))
+
+
+def hour_of(stamp: Column | str) -> Column:
+    """The wall-clock hour a `timestamp_ntz` falls in, whatever the session time zone."""
+    t = _col(stamp)
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), zero, zero)

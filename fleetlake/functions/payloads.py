@@ -9,10 +9,12 @@ from fleetlake.schemas import SNAPSHOT_DDL
 
 _PARSE_DDL = SNAPSHOT_DDL + ", _corrupt_record string"
 
-# Text fields of the document.  Spark's JSON reader turns a number or an object
-# given for a text field into its JSON text; the feed schema counts that as a
-# wrong JSON type, so such bodies are caught by this pattern on the raw text.
-_TEXT_FIELD_GIVEN_NON_TEXT = r'(?<!\\)"(hr|c|lt0|lt1|ta|sv|is)"\s*:\s*[-0-9tf\[{]'
+# Spark's JSON reader turns a number or an object given for a text field into its
+# JSON text, and takes "NaN" for a number; the feed schema counts both as a wrong
+# JSON type.  Read as variants, these fields keep the type that the body gave them.
+_TYPED_DDL = SNAPSHOT_DDL.replace("string", "variant").replace("double", "variant")
+
+_NUMBER = "BIGINT|DECIMAL|DOUBLE"
 
 # Bodies that carry no document at all.
 _BLANK_OR_NULL = r"^\s*(null|\[\s*\])?\s*$"
@@ -62,6 +64,23 @@ def whole_json(body) -> Column:
     return F.coalesce(F.json_array_length(wrapped) == documents + 1, F.lit(False))
 
 
+def _well_typed(body: Column) -> Column:
+    """Whether text and decimal fields of the (first) document hold text and numbers, or null."""
+    doc = F.from_json(body, _TYPED_DDL)
+
+    def holds(value: Column, pattern: str) -> Column:
+        return F.coalesce(F.schema_of_variant(value).rlike(f"^(VOID|{pattern})"), F.lit(True))
+
+    def vehicle(v: Column) -> Column:
+        return holds(v["ta"], "STRING") & holds(v["sv"], "STRING") & holds(v["is"], "STRING") & holds(v["py"], _NUMBER) & holds(v["px"], _NUMBER)
+
+    def line(x: Column) -> Column:
+        texts = holds(x["c"], "STRING") & holds(x["lt0"], "STRING") & holds(x["lt1"], "STRING")
+        return texts & F.coalesce(F.forall(x["vs"], vehicle), F.lit(True))
+
+    return holds(doc["hr"], "STRING") & F.coalesce(F.forall(doc["l"], line), F.lit(True))
+
+
 def parse_snapshot(body) -> Column:
     """The body parsed as one snapshot object.
 
@@ -75,7 +94,7 @@ def parse_snapshot(body) -> Column:
         parsed.isNotNull()
         & parsed["_corrupt_record"].isNull()
         & F.ltrim(body).startswith("{")
-        & ~body.rlike(_TEXT_FIELD_GIVEN_NON_TEXT)
+        & _well_typed(body)
         & whole_json(body)
     )
     return F.when(clean, F.struct(parsed["hr"].alias("hr"), parsed["l"].alias("l")))

@@ -40,7 +40,7 @@ def header_int(headers: str, name: str) -> Column:
     """The first header called `name` read as ASCII decimal; null when absent or not a number."""
     found = F.filter(F.col(headers), lambda h: h["key"] == F.lit(name))
     text = F.try_element_at(found, F.lit(1))["value"].cast("string")
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def unpack_headers(records: DataFrame) -> DataFrame:

@@ -75,28 +75,24 @@ def speed_outliers(silver: DataFrame, limit_kmh: float = 120.0) -> DataFrame:
     return joined.select("p", "t_to", "cl", "dist_m", "speed_kmh")
 
 
-# Neighbour search grid for pairs within a few hundred metres: cells of 0.01
-# degree are at least 1,112 m tall and, up to 60 degrees of latitude, 556 m
-# wide.  Beyond 60 degrees a latitude band is one cell (exact, more candidates).
+# Neighbour search grid for pairs within a few hundred metres, in cells of 0.01
+# degree.  The nearer the poles, the more cells a circle reaches from east to west.
 _CELL_DEG = 0.01
 _METRES_PER_DEG = 111_195.0
-_MAX_GRID_LAT = 60.0
 
 
 def _grid(df: DataFrame, radius_m: float) -> DataFrame:
     """Adds the fix's cell (cy, cx) and the neighbour offsets its `radius_m` circle reaches."""
     lat, lon = F.col("py"), F.col("px")
     cy = F.floor(lat / _CELL_DEG).cast("bigint")
-    gridded = F.abs(lat) <= _MAX_GRID_LAT
-    cx = F.when(gridded, F.floor(lon / _CELL_DEG).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    cx = F.floor(lon / _CELL_DEG).cast("bigint")
     # Search margins in degrees, 5 % wide of the local metres-per-degree.
     m_lat = radius_m / _METRES_PER_DEG * 1.05
-    m_lon = F.lit(radius_m * 1.05) / (_METRES_PER_DEG * F.cos(F.radians(F.least(F.abs(lat) + m_lat, F.lit(89.0)))))
-    fy = lat - cy * _CELL_DEG
-    fx = lon - cx * _CELL_DEG
-    dys = F.array_compact(F.array(F.when(fy <= m_lat, F.lit(-1)), F.lit(0), F.when(_CELL_DEG - fy <= m_lat, F.lit(1))))
-    dxs = F.when(gridded, F.array_compact(F.array(
-        F.when(fx <= m_lon, F.lit(-1)), F.lit(0), F.when(_CELL_DEG - fx <= m_lon, F.lit(1))))).otherwise(F.array(F.lit(0)))
+    m_lon = F.lit(radius_m * 1.05) / (_METRES_PER_DEG * F.cos(F.radians(F.least(F.abs(lat) + m_lat, F.lit(89.9)))))
+    def reached(at, margin, cell):
+        return F.sequence(F.floor((at - margin) / _CELL_DEG) - cell, F.floor((at + margin) / _CELL_DEG) - cell)
+
+    dys, dxs = reached(lat, F.lit(m_lat), cy), reached(lon, m_lon, cx)
     return df.withColumn("cy", cy).withColumn("cx", cx).withColumn("_dy", dys).withColumn("_dx", dxs)
 
 

@@ -133,7 +133,9 @@ def route_shape_estimation(silver: DataFrame, vertices: int = 24, iterations: in
     shape = pts.groupBy("cl", "sl", "seq").agg(F.avg("lat").alias("v_lat"), F.avg("lon").alias("v_lon"))
     line = Window.partitionBy("cl", "sl").orderBy("seq")
     for _ in range(iterations):
-        cand = pts.drop("seq").join(shape, on=["cl", "sl"])
+        own = shape.withColumnsRenamed({"cl": "v_cl", "sl": "v_sl"}).drop("n_points")
+        same = F.col("cl").eqNullSafe(F.col("v_cl")) & F.col("sl").eqNullSafe(F.col("v_sl"))  # a direction may be null
+        cand = pts.drop("seq").join(own, same).drop("v_cl", "v_sl")
         cand = cand.withColumn("d", geo.haversine_m("lat", "lon", "v_lat", "v_lon"))
         w = Window.partitionBy("pid").orderBy(F.col("d").asc(), F.col("seq").asc())
         near = cand.withColumn("_r", F.row_number().over(w)).filter("_r = 1")

@@ -71,7 +71,7 @@ def approx_lag_quantiles(gold: DataFrame, accuracy: int = 10000) -> DataFrame:
 def vehicles_in_service_hourly(gold: DataFrame) -> DataFrame:
     """Distinct buses and snapshots per line and hour."""
     rows = gold.filter(F.col("cd_prefixo_veiculo").isNotNull() & F.col("dt_delta").isNotNull())
-    rows = rows.select("cd_linha", F.date_trunc("hour", "dt_delta").cast("timestamp_ntz").alias("hour"),
+    rows = rows.select("cd_linha", clock.hour_of("dt_delta").alias("hour"),
                        "cd_prefixo_veiculo", "dt_delta")
     return rows.groupBy("cd_linha", "hour").agg(
         F.count_distinct("cd_prefixo_veiculo").alias("vehicles"), F.count_distinct("dt_delta").alias("snapshots"))
@@ -97,7 +97,7 @@ def _cells(gold: DataFrame) -> DataFrame:
 
 def grid_density(gold: DataFrame) -> DataFrame:
     """Bus observations per 0.01-degree grid cell and hour."""
-    obs = _cells(gold).distinct().withColumn("hour", F.date_trunc("hour", "dt_delta").cast("timestamp_ntz"))
+    obs = _cells(gold).distinct().withColumn("hour", clock.hour_of("dt_delta"))
     return obs.groupBy("cell_y", "cell_x", "hour").agg(
         F.count("*").alias("observations"), F.count_distinct("cd_prefixo_veiculo").alias("vehicles"))
 
@@ -274,12 +274,12 @@ def snapshot_gaps(registry: DataFrame, gap_minutes: int = 20) -> DataFrame:
     """Missed polls: consecutive registered snapshots of an area more than `gap_minutes` apart."""
     name = P.base_name("nm_arquivo")
     area = F.regexp_extract(name, r"[0-9]{8}_[0-9]{4}_?(.*)\.json", 1)
-    snaps = registry.select(P.name_stamp(name).alias("t"), F.when(area != "", area).alias("area"))
+    snaps = registry.select(P.name_stamp(name).alias("t"), area.alias("area"))
     snaps = snaps.filter(F.col("t").isNotNull()).distinct()
     seq = with_previous(snaps, ["area"], "t", []).withColumnRenamed("prev_t", "gap_start")
     minutes = F.timestamp_diff("MINUTE", F.col("gap_start"), F.col("t"))
     gaps = seq.filter(F.col("gap_start").isNotNull() & (minutes > gap_minutes))
-    return gaps.select("area", "gap_start", F.col("t").alias("gap_end"),
+    return gaps.select(F.nullif("area", F.lit("")).alias("area"), "gap_start", F.col("t").alias("gap_end"),
                        (F.floor(minutes / 10) - 1).cast("bigint").alias("missed"))
 
 

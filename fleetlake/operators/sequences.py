@@ -25,7 +25,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence
                   prefix: str = "prev_", day: str = "_day") -> DataFrame:
     """Adds `prefix + c` for `order` and each of `cols`: the values of the previous row of the same key.
 
-    `order` must be unique within a key.  The first row of a key has nulls.
+    `order` must be unique within a key, and keys must not be null.  The first row of a
+    key has nulls.
     """
     keys = list(keys)
     carried = [order, *[c for c in cols if c != order]]

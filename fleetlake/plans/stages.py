@@ -67,25 +67,31 @@ def bronze_rows(classified: DataFrame, now: datetime) -> DataFrame:
                        P.day_of_folder("path").alias("day"))
 
 
-def write_bronze(spark: SparkSession, lake: Lake, rows: DataFrame, replace: bool = False) -> None:
-    """Adds flattened rows to bronze, a Parquet table partitioned by snapshot day.
-
-    Without `replace` the rows are appended (the caller has already skipped
-    files bronze holds).  With `replace`, earlier rows of the same file ids are
-    dropped: only the day partitions the new rows fall in are rewritten, from a
-    checkpointed copy, since the write replaces files the merge reads.
+def write_bronze(spark: SparkSession, lake: Lake, rows: DataFrame, files: DataFrame, replace: bool = False) -> None:
+    """Brings the rows of `files` (id_arquivo, day) into bronze, a Parquet table partitioned by day folder.
+
+    Only the day partitions of the files are read.  Without `replace`, files that
+    bronze holds already are left out, so a load can be repeated after a failure.
+    With `replace`, their earlier rows go, also when a file has no rows any more: the day
+    partitions are rewritten from a checkpointed copy, since the write replaces
+    files the merge reads.
     """
-    path = lake.path("bronze")
-    if not replace or not lake.exists(spark, "bronze"):
-        rows.select(*S.BRONZE_COLUMNS, "day").write.mode("append").partitionBy("day").parquet(path)
+    path, rows = lake.path("bronze"), rows.select(*S.BRONZE_COLUMNS, "day")
+    days = [r[0] for r in files.select("day").distinct().collect()]
+    held = lake.read_own(spark, "bronze", "day").filter(F.col("day").isin(days))
+    if not replace:
+        new = rows.join(held.select("id_arquivo").distinct(), on="id_arquivo", how="left_anti")
+        new.select(*rows.columns).write.mode("append").partitionBy("day").parquet(path)
         return
-    days = [r[0] for r in rows.select("day").distinct().collect()]
-    ids = rows.select("id_arquivo").distinct()
-    kept = (spark.read.parquet(path).filter(F.col("day").isin(days))
-            .join(ids, on="id_arquivo", how="left_anti").select(*S.BRONZE_COLUMNS, "day"))
-    merged = kept.unionByName(rows.select(*S.BRONZE_COLUMNS, "day")).checkpoint()
+    kept = held.join(files.select("id_arquivo"), on="id_arquivo", how="left_anti").select(*rows.columns)
+    before = {r[0] for r in held.select("day").distinct().collect()}
+    merged = kept.unionByName(rows).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
+    # A dynamic overwrite leaves partitions without new rows as they were.
+    left = {r[0] for r in merged.select("day").distinct().collect()}
+    for day in before - left:
+        merged.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/day={day}")
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:
@@ -101,16 +107,15 @@ def raw_to_bronze(spark: SparkSession, files: DataFrame, lake: Lake, now: dateti
 
     `files` has the binary-file source's columns.  Without `reload`, files
     already handled (loaded, empty or quarantined, as recorded last in the
-    handled-files table) or whose id bronze holds are skipped, so a rerun adds
-    and logs nothing; with `reload` their earlier trusted and bronze output is
-    replaced.  With `landing_root`
+    handled-files table) are skipped, so a rerun adds and logs nothing, and a
+    load that broke off is finished by the next one; with `reload` their earlier
+    trusted and bronze output is replaced.  With `landing_root`
     and `archive_root`, loaded and empty files are moved to the archive.
     Returns the bronze rows written by this run.
     """
     eligible = select_files(files, days)
     if not reload:
-        done = (lake.read(spark, "bronze").select("id_arquivo")
-                .unionByName(lake.read(spark, "handled_files").select("id_arquivo")).distinct())
+        done = lake.read(spark, "handled_files").select("id_arquivo").distinct()
         eligible = eligible.join(done, on="id_arquivo", how="left_anti")
 
     # Register each attempt before its body is read; only path and length are scanned here.
@@ -121,7 +126,9 @@ def raw_to_bronze(spark: SparkSession, files: DataFrame, lake: Lake, now: dateti
     try:
         rows = bronze_rows(classified, now)
         trusted_parquet_sink(rows, lake.trusted, clustered=True)
-        write_bronze(spark, lake, rows, replace=reload)
+        loaded = classified.filter(F.col("status").isin("ok", "empty")).select(
+            P.file_id(P.relative_name("path")).alias("id_arquivo"), P.day_of_folder("path").alias("day"))
+        write_bronze(spark, lake, rows, loaded, replace=reload)
         _append(spark, lake, "process_log", audit.file_outcomes(classified, now))
         seen = lake.read(spark, "quarantine_files").select("path")
         _append(spark, lake, "quarantine_files", quarantine_rows(classified).join(seen, on="path", how="left_anti"))
@@ -134,8 +141,7 @@ def raw_to_bronze(spark: SparkSession, files: DataFrame, lake: Lake, now: dateti
             _now_local(now).alias("dt_processamento")))
     finally:
         classified.unpersist()
-    return spark.read.parquet(lake.path("bronze")).filter(
-        F.col("dt_processamento") == _now_local(now)).select(*S.BRONZE_COLUMNS)
+    return lake.read_own(spark, "bronze").filter(F.col("dt_processamento") == _now_local(now)).select(*S.BRONZE_COLUMNS)
 
 
 def bronze_to_silver(spark: SparkSession, lake: Lake, now: datetime, late: str = "drop") -> DataFrame:
@@ -183,9 +189,7 @@ def silver_to_gold(spark: SparkSession, lake: Lake, now: datetime, incremental:
 
 def appended(spark: SparkSession, lake: Lake, table: str, now: datetime) -> DataFrame:
     """Rows a run appended to `table`, found by its run stamp (Parquet statistics skip other files)."""
-    if lake.path(table) not in lake.own_tables(spark):
-        return spark.createDataFrame([], LAYERS[table])
-    return spark.read.parquet(lake.path(table)).filter(F.col("dt_processamento") == F.lit(now).cast("timestamp"))
+    return lake.read_own(spark, table).filter(F.col("dt_processamento") == F.lit(now).cast("timestamp"))
 
 
 def refresh_cycle(spark: SparkSession, files: DataFrame, lake: Lake, now: datetime) -> DataFrame:
@@ -196,4 +200,4 @@ def refresh_cycle(spark: SparkSession, files: DataFrame, lake: Lake, now: dateti
     raw_to_bronze(spark, files, lake, now).count()
     bronze_to_silver(spark, lake, now)
     silver_to_gold(spark, lake, now)
-    return spark.read.parquet(lake.path("process_log")).filter(F.col("dt_processamento") == _now_local(now))
+    return lake.read_own(spark, "process_log").filter(F.col("dt_processamento") == _now_local(now))

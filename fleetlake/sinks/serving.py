@@ -31,7 +31,8 @@ def merge_into(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[s
     new = rows.withColumn(BUCKET, F.pmod(F.hash(*keys), F.lit(buckets))).withColumn("_src", F.lit(1))
     if path_exists(spark, path):
         touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-        current = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched)).withColumn("_src", F.lit(0))
+        # The schema is given because a first merge without rows leaves no file to take it from.
+        current = spark.read.schema(new.drop("_src").schema).parquet(path).filter(F.col(BUCKET).isin(touched)).withColumn("_src", F.lit(0))
         both = current.unionByName(new)
     else:
         both = new

@@ -55,13 +55,17 @@ def stream_file_ingest(spark: SparkSession, files: DataFrame, lake: Lake, now: d
 
 
 def silver_keys_stream(bronze: DataFrame, lateness: str = "30 minutes") -> DataFrame:
-    """Bronze stream -> one row per (p, dt_delta) not late for the watermark; first arrival kept."""
+    """Bronze stream -> one row per (p, dt_delta) not late for the watermark; first arrival kept.
+
+    A row exactly `lateness` old is still on time.  Spark drops rows at the watermark
+    itself, so the watermark trails by one more millisecond.
+    """
     typed = bronze.select(refine.int_or_null("p").alias("p"),
                           clock.snapshot_time("dt_processamento", "hr").alias("dt_delta"),
                           *[c for c in bronze.columns if c not in ("p",)])
     typed = typed.filter(F.col("p").isNotNull() & F.col("dt_delta").isNotNull()).withColumn(
         "event_ts", event_time("dt_delta"))
-    return typed.withWatermark("event_ts", lateness).dropDuplicates(["p", "event_ts"])
+    return typed.withWatermark("event_ts", f"{lateness} 1 millisecond").dropDuplicates(["p", "event_ts"])
 
 
 def stream_silver(bronze: DataFrame, path: str, checkpoint: str, lateness: str = "30 minutes",
