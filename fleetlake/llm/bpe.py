@@ -12,7 +12,7 @@ import json
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHE_SIZE = 400_000
+#: Words whose tokens a worker remembers before it starts afresh.
+CACHE_SIZE = 800_000
 
 
 def byte_letters() -> list[str]:
@@ -73,15 +74,18 @@ class Transducer:
 
     def merged(self, symbols: list[str]) -> list[str]:
         """All merges of a short run of symbols, lowest rank first."""
-        ranks, far = self.ranks, len(self.ranks)
+        rank, far = self.ranks.get, len(self.ranks)
         while len(symbols) > 1:
-            pairs = list(zip(symbols, symbols[1:]))
-            found = [ranks.get(p, far) for p in pairs]
+            found = list(map(rank, zip(symbols, symbols[1:]), repeat(far)))
             best = min(found)
             if best == far:
                 break
-            left, right = pairs[found.index(best)]
-            out, k, last = [], 0, len(symbols) - 1
+            k = found.index(best)
+            left, right = symbols[k : k + 2]
+            if found.count(best) == 1:
+                symbols = [*symbols[:k], left + right, *symbols[k + 2 :]]
+                continue
+            out, last = symbols[:k], len(symbols) - 1
             while k <= last:
                 if k < last and symbols[k] == left and symbols[k + 1] == right:
                     out.append(left + right)
@@ -112,8 +116,11 @@ class Transducer:
     def word(self, word: str) -> tuple[int, ...]:
         letters = self.letters
         data = word.encode("utf-8")
-        symbols = chain((letters[b] for b in data[:-1]), (letters[data[-1]] + self.suffix,))
-        ids = tuple(self.vocabulary[t] for t in self.stream(symbols) if t in self.vocabulary)
+        if len(data) < 64:  # far less than the stream buffers
+            tokens = self.merged([*map(letters.__getitem__, data[:-1]), letters[data[-1]] + self.suffix])
+        else:
+            tokens = self.stream(chain((letters[b] for b in data[:-1]), (letters[data[-1]] + self.suffix,)))
+        ids = tuple(self.vocabulary[t] for t in tokens if t in self.vocabulary)
         if len(word) < 64:
             self.known[word] = ids
         return ids
