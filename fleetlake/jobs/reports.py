@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import reports as R
-from fleetlake.session import run_dir
 from fleetlake.sources.tables import read_table
 
 
@@ -57,13 +56,6 @@ def gps_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return R.gps_quality_report(_t(spark, root, "bronze_positions"))
 
 
-def position_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Labels every bronze row; quarantined rows are written to a quarantine table."""
-    labelled = R.position_quarantine(_t(spark, root, "bronze_positions"))
-    labelled.filter("reason IS NOT NULL").write.mode("append").parquet(run_dir(spark, "quarantine_positions"))
-    return labelled.select("id_arquivo", "p", "hr", "reason")
-
-
 def approx_distinct_vehicles_daily(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_distinct_vehicles_daily(_t(spark, root, "bronze_positions"))
 

@@ -26,10 +26,13 @@ def _twice(start) -> None:
         q.awaitTermination()
 
 
-def stream_file_ingest(spark: SparkSession, root: str) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, root: str, landing_root: str | None = None,
+                       archive_root: str | None = None) -> DataFrame:
+    """Loads landed files as they come; those below `landing_root` move to `archive_root` once loaded."""
     lake = Lake(run_dir(spark, "lake"))
     ckpt = run_dir(spark, "ingest-checkpoint")
-    _twice(lambda: SJ.stream_file_ingest(spark, read_stream_table(spark, root, "snapshot_files"), lake, RUN_AT, ckpt))
+    _twice(lambda: SJ.stream_file_ingest(spark, read_stream_table(spark, root, "snapshot_files"), lake, RUN_AT, ckpt,
+                                         landing_root=landing_root, archive_root=archive_root))
     return lake.read(spark, "bronze")
 
 

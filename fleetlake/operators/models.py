@@ -7,6 +7,8 @@ direction, never with each other, so no step pairs all points of a group.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,36 +69,45 @@ def _merge_close(centres: DataFrame, radius_m: float) -> DataFrame:
         (F.sum(F.col("c_lon") * F.col("n")) / F.sum("n")).alias("c_lon"))
 
 
-def stop_location_clusters(silver: DataFrame, radius_m: float = 100.0, iterations: int = 5,
+def _nearest(around: str, lat: str = "lat", lon: str = "lon"):
+    """Distance `d` and `id` of the nearest entry of an array of (lat, lon, id); the smallest id wins a tie."""
+    return F.array_min(F.transform(around, lambda c: F.struct(
+        geo.haversine_m(F.col(lat), F.col(lon), c["lat"], c["lon"]).alias("d"), c["id"].alias("id"))))
+
+
+def _assigned(pts: DataFrame, centres: DataFrame, radius_m: float) -> DataFrame:
+    """Points with their nearest centre (cid, d) within `radius_m`, picked in place from the few around their cell."""
+    around = _neighbourhood(centres).groupBy("cy", "cx").agg(F.collect_list(
+        F.struct(F.col("c_lat").alias("lat"), F.col("c_lon").alias("lon"), F.col("cid").alias("id"))).alias("around"))
+    near = pts.join(around, on=["cy", "cx"]).withColumn("near", _nearest("around")).drop("around")
+    return near.filter(F.col("near.d") <= radius_m).select("*", F.col("near.id").alias("cid"), F.col("near.d").alias("d"))
+
+
+def stop_location_clusters(silver: DataFrame, radius_m: float = 100.0, iterations: int = 50,
                            min_points: int = 3) -> DataFrame:
     """Candidate stop and terminal locations from dwell points, refined by iterated local means.
 
     Seeds are the means of dwell points per ~100 m grid cell.  Each iteration
     assigns every point to its nearest centre within `radius_m` (searching
     the 3 x 3 cells around it), moves centres to the mean of their points and
-    merges centres closer than `radius_m` into one.  Clusters with fewer than
+    merges centres closer than `radius_m` into one, until no centre moves by more than
+    a metre.  A warning tells when they still move after `iterations`.  Clusters with fewer than
     `min_points` points are dropped; a cluster served by several lines with
     long stands is labelled a terminal.
     """
-    pts = _cells(dwell_points(silver).withColumn("pid", F.monotonically_increasing_id()), "lat", "lon")
-    pts = pts.checkpoint()
+    pts = _cells(dwell_points(silver), "lat", "lon").checkpoint()
     centres = pts.groupBy("cy", "cx").agg(F.avg("lat").alias("c_lat"), F.avg("lon").alias("c_lon")).select(
         F.concat_ws(":", "cy", "cx").alias("cid"), "c_lat", "c_lon")
     centres = centres.checkpoint()
     for _ in range(iterations):
-        cand = pts.join(_neighbourhood(centres), on=["cy", "cx"])
-        cand = cand.withColumn("d", geo.haversine_m("lat", "lon", "c_lat", "c_lon")).filter(F.col("d") <= radius_m)
-        w = Window.partitionBy("pid").orderBy(F.col("d").asc(), F.col("cid").asc())
-        assigned = cand.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
-        moved = assigned.groupBy("cid").agg(F.avg("lat").alias("c_lat"), F.avg("lon").alias("c_lon"),
-                                            F.count("*").alias("n"))
+        moved = _assigned(pts, centres, radius_m).groupBy("cid").agg(
+            F.avg("lat").alias("c_lat"), F.avg("lon").alias("c_lon"), F.count("*").alias("n"))
         previous, centres = centres, _merge_close(moved, radius_m).checkpoint()
         if _settled(previous, centres, "cid", "c_lat", "c_lon"):
             break
-    cand = pts.join(_neighbourhood(centres), on=["cy", "cx"])
-    cand = cand.withColumn("d", geo.haversine_m("lat", "lon", "c_lat", "c_lon")).filter(F.col("d") <= radius_m)
-    w = Window.partitionBy("pid").orderBy(F.col("d").asc(), F.col("cid").asc())
-    final = cand.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
+    else:
+        warnings.warn(f"stop clusters still move after {iterations} iterations")
+    final = _assigned(pts, centres, radius_m)
     clusters = final.groupBy("cid").agg(
         F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count("*").alias("n_points"),
         F.count_distinct("p").alias("n_buses"), F.count_distinct("cl").alias("n_lines"),
@@ -107,7 +118,8 @@ def stop_location_clusters(silver: DataFrame, radius_m: float = 100.0, iteration
         "radius_m", kind.alias("kind"))
 
 
-def route_shape_estimation(silver: DataFrame, vertices: int = 24, iterations: int = 4) -> DataFrame:
+def route_shape_estimation(silver: DataFrame, vertices: int = 24, iterations: int = 50,
+                           tolerance_m: float = 50.0) -> DataFrame:
     """Each line direction's path as an ordered polyline of `vertices` points.
 
     Progress along the route seeds the polyline: each fix gets the fraction of
@@ -116,8 +128,9 @@ def route_shape_estimation(silver: DataFrame, vertices: int = 24, iterations: in
     bins whose mean positions are the first vertices.  Each iteration assigns
     every fix to its nearest vertex of its own line direction, moves vertices to
     the mean of their fixes and smooths them with their neighbours (1/4, 1/2,
-    1/4).  A line direction has only `vertices` vertices, so the per-fix
-    search is bounded.
+    1/4), until no vertex moves by more than `tolerance_m`.  A warning tells when some still
+    do after `iterations`.  A line direction has only `vertices` vertices; they
+    travel as one array, in which each fix finds its nearest without a shuffle.
     """
     rows = trip_rows(silver).checkpoint()
     ends = rows.groupBy("p", "start").agg(F.max("dt_delta").alias("end"))
@@ -129,16 +142,16 @@ def route_shape_estimation(silver: DataFrame, vertices: int = 24, iterations: in
             / F.timestamp_diff("SECOND", F.col("start"), F.col("end")))
     pts = on_trip.select("cl", "sl", F.col("py").alias("lat"), F.col("px").alias("lon"),
                          F.least(F.floor(frac * vertices), F.lit(vertices - 1)).cast("int").alias("seq"))
-    pts = pts.withColumn("pid", F.monotonically_increasing_id()).checkpoint()
-    shape = pts.groupBy("cl", "sl", "seq").agg(F.avg("lat").alias("v_lat"), F.avg("lon").alias("v_lon"))
+    pts = pts.checkpoint()
+    shape = pts.groupBy("cl", "sl", "seq").agg(F.avg("lat").alias("v_lat"), F.avg("lon").alias("v_lon"),
+                                               F.count("*").alias("n_points")).checkpoint()
     line = Window.partitionBy("cl", "sl").orderBy("seq")
+    vertex = F.to_json(F.struct("cl", "sl", "seq"))
     for _ in range(iterations):
-        own = shape.withColumnsRenamed({"cl": "v_cl", "sl": "v_sl"}).drop("n_points")
+        own = shape.groupBy(F.col("cl").alias("v_cl"), F.col("sl").alias("v_sl")).agg(F.collect_list(
+            F.struct(F.col("v_lat").alias("lat"), F.col("v_lon").alias("lon"), F.col("seq").alias("id"))).alias("around"))
         same = F.col("cl").eqNullSafe(F.col("v_cl")) & F.col("sl").eqNullSafe(F.col("v_sl"))  # a direction may be null
-        cand = pts.drop("seq").join(own, same).drop("v_cl", "v_sl")
-        cand = cand.withColumn("d", geo.haversine_m("lat", "lon", "v_lat", "v_lon"))
-        w = Window.partitionBy("pid").orderBy(F.col("d").asc(), F.col("seq").asc())
-        near = cand.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
+        near = pts.drop("seq").join(own, same).select("cl", "sl", "lat", "lon", _nearest("around")["id"].alias("seq"))
         means = near.groupBy("cl", "sl", "seq").agg(F.avg("lat").alias("m_lat"), F.avg("lon").alias("m_lon"),
                                                     F.count("*").alias("n_points"))
         smooth = means.select(
@@ -146,10 +159,13 @@ def route_shape_estimation(silver: DataFrame, vertices: int = 24, iterations: in
             *[(0.25 * F.coalesce(F.lag(c).over(line), F.col(c)) + 0.5 * F.col(c)
                + 0.25 * F.coalesce(F.lead(c).over(line), F.col(c))).alias(v)
               for c, v in (("m_lat", "v_lat"), ("m_lon", "v_lon"))])
-        shape = smooth.checkpoint()
+        previous, shape = shape, smooth.checkpoint()
+        if _settled(previous.withColumn("vertex", vertex), shape.withColumn("vertex", vertex), "vertex", "v_lat", "v_lon",
+                    tolerance_m):
+            break
+    else:
+        warnings.warn(f"route shapes still move after {iterations} iterations")
     ordered = shape.withColumn("seq", (F.row_number().over(line) - 1).cast("int"))
-    if "n_points" not in ordered.columns:
-        ordered = ordered.withColumn("n_points", F.lit(0).cast("bigint"))
     return ordered.select("cl", "sl", "seq", F.col("v_lat").alias("lat"), F.col("v_lon").alias("lon"), "n_points")
 
 

@@ -22,7 +22,7 @@ from pyspark.storagelevel import StorageLevel
 from fleetlake import schemas as S
 from fleetlake.functions import clock
 from fleetlake.functions import paths as P
-from fleetlake.operators import audit, landing, refine, snapshots
+from fleetlake.operators import audit, landing, refine, reports, snapshots
 from fleetlake.plans.lake import LAYERS, Lake
 from fleetlake.sinks.objects import move_objects
 from fleetlake.sinks.store import append_if_nonempty, parquet_append
@@ -36,6 +36,24 @@ def _append(spark: SparkSession, lake: Lake, table: str, rows: DataFrame) -> Non
     rows.select(*cols).write.mode("append").parquet(lake.path(table))
 
 
+def _append_by_day(spark: SparkSession, lake: Lake, table: str, rows: DataFrame) -> None:
+    """Appends rows with a `day` column (a few per landed file) to a table partitioned by day."""
+    cols = spark.createDataFrame([], LAYERS[table]).columns
+    rows.select(*cols, "day").repartition("day").write.mode("append").partitionBy("day").parquet(lake.path(table))
+
+
+def _days(files: DataFrame) -> list[date]:
+    """The day folders of some files, from their paths alone."""
+    return [r[0] for r in files.select(P.day_of_folder("path").alias("day")).distinct().collect()]
+
+
+def register(spark: SparkSession, lake: Lake, files: DataFrame, now: datetime) -> None:
+    """Adds the files that the registry lacks; it is read for their days only."""
+    known = lake.read_days(spark, "registry", _days(files)).select("id")
+    rows = audit.register_files(files, now).join(known, on="id", how="left_anti")
+    _append_by_day(spark, lake, "registry", rows.withColumn("day", P.day_of_folder("nm_arquivo")))
+
+
 def _stage(spark: SparkSession, lake: Lake, process: str, now: datetime, body: Callable[[], int]) -> int:
     """Runs `body()` (returning rows appended), then logs success, or logs the error and re-raises."""
     try:
@@ -115,12 +133,11 @@ def raw_to_bronze(spark: SparkSession, files: DataFrame, lake: Lake, now: dateti
     """
     eligible = select_files(files, days)
     if not reload:
-        done = lake.read(spark, "handled_files").select("id_arquivo").distinct()
+        done = lake.read_days(spark, "handled_files", _days(eligible)).select("id_arquivo").distinct()
         eligible = eligible.join(done, on="id_arquivo", how="left_anti")
 
     # Register each attempt before its body is read; only path and length are scanned here.
-    known = lake.read(spark, "registry").select("id")
-    _append(spark, lake, "registry", audit.register_files(eligible, now).join(known, on="id", how="left_anti"))
+    register(spark, lake, eligible, now)
 
     classified = snapshots.classify_snapshots(eligible).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -136,23 +153,36 @@ def raw_to_bronze(spark: SparkSession, files: DataFrame, lake: Lake, now: dateti
             done = classified.filter(F.col("status").isin("ok", "empty")).select("path")
             move_objects(done, landing_root, archive_root, "path").count()
         # Last: a file counts as handled only once all of the above is written.
-        _append(spark, lake, "handled_files", classified.select(
+        _append_by_day(spark, lake, "handled_files", classified.select(
             P.file_id(P.relative_name("path")).alias("id_arquivo"), "path", "status",
-            _now_local(now).alias("dt_processamento")))
+            _now_local(now).alias("dt_processamento"), P.day_of_folder("path").alias("day")))
     finally:
         classified.unpersist()
     return lake.read_own(spark, "bronze").filter(F.col("dt_processamento") == _now_local(now)).select(*S.BRONZE_COLUMNS)
 
 
-def bronze_to_silver(spark: SparkSession, lake: Lake, now: datetime, late: str = "drop") -> DataFrame:
+def clean_positions(spark: SparkSession, lake: Lake, bronze: DataFrame) -> DataFrame:
+    """Bronze rows fit for silver; the others go to the quarantine table with their reason, once for each file."""
+    labelled = reports.position_quarantine(bronze)
+    seen = lake.read(spark, "quarantine_positions").select("id_arquivo").distinct()
+    bad = labelled.filter("reason IS NOT NULL").join(seen, "id_arquivo", "left_anti")
+    _append(spark, lake, "quarantine_positions", bad)
+    return labelled.filter("reason IS NULL").drop("reason")
+
+
+def bronze_to_silver(spark: SparkSession, lake: Lake, now: datetime, late: str = "drop",
+                     quarantine: bool = False) -> DataFrame:
     """Promotes new bronze rows to silver; returns the rows appended by this run.
 
     late="drop" keeps rows strictly after silver's high-water mark (null
     snapshot times pass only while silver is empty); late="merge" appends every
-    (vehicle, minute) key silver lacks instead, so late rows are kept.
+    (vehicle, minute) key silver lacks instead, so late rows are kept.  With
+    `quarantine`, rows with a bad vehicle, hour or position are set aside.
     """
     def body() -> int:
         bronze = lake.read(spark, "bronze").select(*S.BRONZE_COLUMNS)
+        if quarantine:
+            bronze = clean_positions(spark, lake, bronze)
         silver = lake.read(spark, "silver")
         if late == "merge":
             typed = refine.with_snapshot_time(bronze).select(
