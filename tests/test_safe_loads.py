@@ -13,6 +13,7 @@ from fleetlake.functions.payloads import parse_snapshot
 from fleetlake.operators import mobility, reports
 from fleetlake.plans import stages
 from fleetlake.plans.lake import Lake
+from tests.helpers import bronze_df
 
 NOW = datetime(2025, 3, 3, 12, 0)
 GOOD = b'{"hr":"07:10","l":[{"c":"10","cl":1,"sl":1,"lt0":"A","lt1":"B","qv":1,"vs":[{"p":5,"a":true,"ta":"2025-03-03T10:10:00Z","py":-23.5,"px":-46.6}]}]}'
@@ -84,3 +85,16 @@ def test_close_buses_are_found_at_any_latitude(spark, lat):
     rows = [(1, t, 9, 1, lat, 10.0), (2, t, 9, 1, lat + 0.001, 10.0)]
     silver = spark.createDataFrame(rows, "p int, dt_delta timestamp_ntz, cl int, sl int, py double, px double")
     assert mobility.bus_bunching(silver.withColumn("ta", F.lit(None).cast("string"))).count() == 1
+
+
+def test_bad_positions_are_set_aside_once_and_clean_ones_reach_silver(spark, tmp_path):
+    at = datetime(2025, 3, 5, 8, 1)
+    row = {"p": 1, "cl": 101, "hr": "08:00", "py": -23.5, "px": -46.6, "dt_processamento": at, "id_arquivo": 1}
+    rows = bronze_df(spark, [row, {**row, "p": 2, "py": None}, {**row, "p": 3, "hr": "8h"}])
+    rows.write.parquet(str(tmp_path / "bronze"))
+    lake = Lake(str(tmp_path / "lake"), seed={"bronze": (str(tmp_path / "bronze"),)})
+    for _ in range(2):
+        stages.bronze_to_silver(spark, lake, NOW, quarantine=True)
+    assert [r.p for r in lake.read(spark, "silver").collect()] == [1]
+    assert {(r.p, r.reason) for r in lake.read(spark, "quarantine_positions").collect()} == {(2, "no_position"), (3, "bad_hour")}
+    assert lake.read(spark, "quarantine_positions").count() == 2
