@@ -43,7 +43,7 @@ def day_folder(path) -> Column:
 def day_of_folder(path) -> Column:
     """The day folder parsed as yyyy-MM-dd; null when it is not a valid date."""
     seg = day_folder(path)
-    return F.when(seg.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(seg, "yyyy-MM-dd"))
+    return F.when(seg.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(seg, "yyyy-MM-dd"))
 
 
 def in_processed(path) -> Column:

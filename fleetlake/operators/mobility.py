@@ -197,29 +197,40 @@ def stale_vehicles(silver: DataFrame, silent_minutes: int = 30, window_minutes:
     return flagged.select("p", "last_seen", "silent_min", F.coalesce("fixes", F.lit(0)).alias("fixes"), "moved_m")
 
 
-_DWELL_SCHEMA = "p int, start timestamp_ntz, end timestamp_ntz, fixes bigint, lat double, lon double"
+_DWELL_SCHEMA = "p bigint, start timestamp_ntz, end timestamp_ntz, fixes bigint, lat double, lon double"
 
 
-def _greedy_dwells(radius_m: float, min_fixes: int, gap_s: int):
+def _near_anchor(lat: np.ndarray, lon: np.ndarray, i: int, end: int, radius_m: float) -> int:
+    """The first place after `i` that lies beyond `radius_m` of it, or `end`, looking ahead in growing blocks."""
+    at, size = i + 1, 64
+    while at < end:
+        upto = min(at + size, end)
+        y, x = lat[at:upto], lon[at:upto]
+        a = np.sin((y - lat[i]) / 2) ** 2 + np.cos(lat[i]) * np.cos(y) * np.sin((x - lon[i]) / 2) ** 2
+        beyond = 2 * geo.EARTH_RADIUS_M * np.arcsin(np.minimum(1.0, np.sqrt(a))) > radius_m
+        if beyond.any():
+            return at + int(beyond.argmax())
+        at, size = upto, 2 * size
+    return end
+
+
+def _greedy_dwells(radius_m: float, min_fixes: int):
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("dt_delta")
-        t = pdf["dt_delta"].to_numpy()
-        lat = np.radians(pdf["py"].to_numpy())
-        lon = np.radians(pdf["px"].to_numpy())
-        out, i, n = [], 0, len(pdf)
-        while i < n:
-            j = i + 1
-            while j < n:
-                if (t[j] - t[j - 1]) / np.timedelta64(1, "s") > gap_s:
-                    break
-                a = np.sin((lat[j] - lat[i]) / 2) ** 2 + np.cos(lat[i]) * np.cos(lat[j]) * np.sin((lon[j] - lon[i]) / 2) ** 2
-                if 2 * 6371000.0 * np.arcsin(min(1.0, np.sqrt(a))) > radius_m:
-                    break
-                j += 1
-            if j - i >= min_fixes:
-                out.append((pdf["p"].iat[i], t[i], t[j - 1], j - i, pdf["py"].iat[i], pdf["px"].iat[i]))
-            i = j
-        return pd.DataFrame(out, columns=["p", "start", "end", "fixes", "lat", "lon"])
+        lat, lon = np.radians(pdf["py"].to_numpy()), np.radians(pdf["px"].to_numpy())
+        stretch = pdf["stretch"].to_numpy()
+        ends = [*(np.flatnonzero(stretch[1:] != stretch[:-1]) + 1), len(pdf)]
+        runs, i = [], 0
+        for end in ends:
+            while i < end:
+                j = _near_anchor(lat, lon, i, end, radius_m)
+                if j - i >= min_fixes:
+                    runs.append((i, j))
+                i = j
+        first, last = np.array(runs, dtype=int).reshape(-1, 2).T
+        at = pdf.iloc[first]
+        return pd.DataFrame({"p": at["p"].to_numpy(), "start": at["dt_delta"].to_numpy(), "end": pdf["dt_delta"].to_numpy()[last - 1],
+                             "fixes": last - first, "lat": at["py"].to_numpy(), "lon": at["px"].to_numpy()})
     return scan
 
 
@@ -230,18 +241,19 @@ def dwell_detection(silver: DataFrame, radius_m: float = 50.0, min_fixes: int =
     The greedy scan is sequential, so each bus's fixes are first cut into
     independent stretches: a run can never cross a gap over `gap_minutes`, nor a
     step of more than 2 * `radius_m` (both ends cannot lie within `radius_m` of
-    one anchor).  Only those stretches, typically a few fixes long, are scanned
-    in pandas.
+    one anchor).  Only stretches of `min_fixes` or more are scanned in pandas, all
+    that begin on one day of a bus together.
     """
     f = with_previous(fixes(silver), ["p"], "dt_delta", ["py", "px"])
     cut = (F.col("prev_dt_delta").isNull()
            | (_gap_s("prev_dt_delta", "dt_delta") > gap_minutes * 60)
            | (geo.haversine_m("prev_py", "prev_px", "py", "px") > 2 * radius_m))
     stretches = run_starts(f.withColumn("_new", cut), ["p"], "dt_delta", "_new", "stretch")
-    counted = stretches.withColumn("_n", F.count("*").over(Window.partitionBy("p", "stretch")))
-    candidates = counted.filter(F.col("_n") >= min_fixes).select("p", "stretch", "dt_delta", "py", "px")
-    return candidates.groupBy("p", "stretch").applyInPandas(
-        _greedy_dwells(radius_m, min_fixes, gap_minutes * 60), _DWELL_SCHEMA)
+    dealt = stretches.withColumn("_begun", F.to_date("stretch")).repartition("p", "_begun")
+    counted = dealt.withColumn("_n", F.count("*").over(Window.partitionBy("p", "_begun", "stretch")))
+    candidates = counted.filter(F.col("_n") >= min_fixes).select("p", "_begun", "stretch", "dt_delta", "py", "px")
+    dwells = candidates.groupBy("p", "_begun").applyInPandas(_greedy_dwells(radius_m, min_fixes), _DWELL_SCHEMA)
+    return dwells.withColumn("p", F.col("p").cast(silver.schema["p"].dataType))
 
 
 def line_catalog_history(silver: DataFrame, normalise) -> DataFrame:

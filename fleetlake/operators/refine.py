@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions import clock
+from fleetlake.functions import paths as P
 from fleetlake.schemas import BRONZE_COLUMNS, GOLD_RENAMES, NARROWED_TO_INT, SILVER_COLUMNS
 
 
@@ -106,8 +107,26 @@ def promote_to_silver(bronze: DataFrame, now: datetime, mark: Column | datetime
     """Typed, time-stamped, deduplicated silver rows from bronze rows (after `mark` if given)."""
     if isinstance(mark, datetime):
         bronze = bronze.filter(loaded_after(mark))
-    typed = with_snapshot_time(bronze).select(
-        *[int_or_null(c).alias(c) if c in NARROWED_TO_INT else F.col(c) for c in bronze.columns], "dt_delta")
-    kept = after_high_water(typed, mark) if mark is not None else typed
-    survivors = dedup_positions(kept)
-    return restamp(survivors, now).select(*SILVER_COLUMNS)
+    dated = with_snapshot_time(bronze)
+    return silver_of(after_high_water(dated, mark) if mark is not None else dated, now)
+
+
+def current_loads(bronze: DataFrame, registry: DataFrame) -> DataFrame:
+    """Bronze rows with `dt_delta`, dated by their file's day folder, without files loaded again later.
+
+    Of several loads of one file name, only the one with the greatest id in bronze stays.
+    Rows whose file is unknown or has no day folder all stay, dated by their load time.
+    """
+    names = registry.groupBy(F.col("id").alias("id_arquivo")).agg(F.min("nm_arquivo").alias("name"))
+    held = bronze.select("id_arquivo").distinct().join(names, "id_arquivo").withColumn("_day", P.day_of_folder("name")).filter("_day is not null")
+    last = held.groupBy("name").agg(F.max("id_arquivo").alias("last_id"))
+    loads = held.join(last, "name").select("id_arquivo", "_day", (F.col("id_arquivo") == F.col("last_id")).alias("_current"))
+    dated = F.when(F.col("_day").isNotNull(), clock.naive_snapshot_time("_day", "hr")).otherwise(clock.snapshot_time("dt_processamento", "hr"))
+    rows = bronze.join(loads, "id_arquivo", "left").filter(F.coalesce("_current", F.lit(True)))
+    return rows.select(*bronze.columns, dated.alias("dt_delta"))
+
+
+def silver_of(dated: DataFrame, now: datetime) -> DataFrame:
+    """Silver rows of bronze rows that have their `dt_delta`: typed, one per vehicle and snapshot minute."""
+    typed = dated.select(*[int_or_null(c).alias(c) if c in NARROWED_TO_INT else F.col(c) for c in dated.columns])
+    return restamp(dedup_positions(typed), now).select(*SILVER_COLUMNS)

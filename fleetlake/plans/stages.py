@@ -12,6 +12,7 @@ run's stamp, so the result does not change when the lake moves on.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from datetime import date, datetime
 
@@ -217,6 +218,25 @@ def silver_to_gold(spark: SparkSession, lake: Lake, now: datetime, incremental:
     return appended(spark, lake, "gold", now)
 
 
+def rebuild_history(spark: SparkSession, lake: Lake, now: datetime) -> Lake:
+    """Builds silver and gold anew from all of bronze and logs the run; returns the lake that holds them.
+
+    The new layers get folders of their own, so readers of `lake` see the old ones
+    until they switch, and a run that breaks off changes nothing.
+    """
+    new = lake.with_new(uuid.uuid4().hex[:12], "silver", "gold")
+
+    def body() -> int:
+        bronze = lake.read(spark, "bronze").select(*S.BRONZE_COLUMNS)
+        rows = refine.silver_of(refine.current_loads(bronze, lake.read(spark, "registry")), now)
+        rows.write.parquet(new.path("silver"))
+        refine.rename_gold(new.read(spark, "silver")).write.parquet(new.path("gold"))
+        return new.read(spark, "gold").count()
+
+    _stage(spark, lake, S.HISTORY_REBUILD, now, body)
+    return new
+
+
 def appended(spark: SparkSession, lake: Lake, table: str, now: datetime) -> DataFrame:
     """Rows a run appended to `table`, found by its run stamp (Parquet statistics skip other files)."""
     return lake.read_own(spark, table).filter(F.col("dt_processamento") == F.lit(now).cast("timestamp"))

@@ -6,8 +6,6 @@ stay exactly as the feed and the stores name them.
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 # The snapshot document as the live positions API returns it:
 # {hr, l: [{c, cl, sl, lt0, lt1, qv, vs: [{p, a, ta, py, px, sv, is}]}]}
 VEHICLE_DDL = "p: bigint, a: boolean, ta: string, py: double, px: double, sv: string, `is`: string"
@@ -17,29 +15,6 @@ LINE_DDL = (
 )
 SNAPSHOT_DDL = f"hr string, l array<struct<{LINE_DDL}>>"
 
-VEHICLE_TYPE = T.StructType([
-    T.StructField("p", T.LongType()),
-    T.StructField("a", T.BooleanType()),
-    T.StructField("ta", T.StringType()),
-    T.StructField("py", T.DoubleType()),
-    T.StructField("px", T.DoubleType()),
-    T.StructField("sv", T.StringType()),
-    T.StructField("is", T.StringType()),
-])
-LINE_TYPE = T.StructType([
-    T.StructField("c", T.StringType()),
-    T.StructField("cl", T.LongType()),
-    T.StructField("sl", T.LongType()),
-    T.StructField("lt0", T.StringType()),
-    T.StructField("lt1", T.StringType()),
-    T.StructField("qv", T.LongType()),
-    T.StructField("vs", T.ArrayType(VEHICLE_TYPE)),
-])
-SNAPSHOT_TYPE = T.StructType([
-    T.StructField("hr", T.StringType()),
-    T.StructField("l", T.ArrayType(LINE_TYPE)),
-])
-
 # Feed columns of one flattened vehicle row, in bronze order.
 LINE_FIELDS = ["c", "cl", "sl", "lt0", "lt1", "qv"]
 VEHICLE_FIELDS = ["p", "a", "ta", "py", "px", "sv", "vs_is"]
@@ -105,3 +80,4 @@ MESSAGE_DDL = (
 FILE_TO_BRONZE = "file_to_bronze"
 BRONZE_TO_SILVER = "bronze_to_silver"
 SILVER_TO_GOLD = "silver_to_gold"
+HISTORY_REBUILD = "history_rebuild"

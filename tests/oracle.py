@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["feed_payloads", "feed_chunks", "snapshot_files", "bronze_positions", "silver_positions", "gold_positions",
-          "file_registry", "process_log"]
+          "file_registry", "process_log", "track_positions"]
 
 
 def duck(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
