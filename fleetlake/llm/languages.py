@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters over n-grams.
 
-One table of bit masks holds a Bloom filter for each language, one bit each: a look-up
-returns all languages that contain an n-gram.  A text's hits are counted per language,
+Tables of bit masks hold a Bloom filter for each language, one bit each, 64 languages to a
+table: a look-up returns all languages that contain an n-gram.  A text's hits are counted per language,
 corrected for the filter's false positives, and the language with most hits wins.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from fleetlake.llm.words import ALNUM, LOWER, mix, pieces, text_bytes
 #: n-grams are of letters and single spaces, in UTF-8 bytes.
 GRAM = 5
 HASHES = 3
+#: Languages to a mask.
+BITS = 64
 _DIGITS = np.zeros(256, bool)
 _DIGITS[0x30:0x3A] = True
 _LETTER = np.where(ALNUM & ~_DIGITS, LOWER, 0x20).astype(np.uint8)
@@ -56,22 +59,26 @@ def slots(code: np.ndarray, size: int) -> list[np.ndarray]:
 @dataclass
 class LanguageModel:
     languages: list[str]
-    filter: np.ndarray  # a bit mask of languages for each slot
+    filter: np.ndarray  # for each BITS languages, a bit mask of them for each slot
 
+    @cached_property
     def false_positives(self) -> np.ndarray:
         """Chance that each language's filter holds an n-gram it never got."""
-        return np.array([float(np.mean(self.filter >> np.array(k, self.filter.dtype) & 1)) ** HASHES for k in range(len(self.languages))])
+        return np.array([float(np.mean(self.filter[k // BITS] >> np.array(k % BITS, self.filter.dtype) & 1)) ** HASHES for k in range(len(self.languages))])
 
     def hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """n-grams of each text, and how many each language holds, less the expected false positives."""
         code, first = grams(texts)
-        masks = self.filter[(at := slots(code, len(self.filter)))[0]]
-        for more in at[1:]:
-            masks &= self.filter[more]
-        n, wrong = np.diff(first), self.false_positives()
+        at = slots(code, self.filter.shape[1])
+        n, wrong = np.diff(first), self.false_positives
         out = np.zeros((len(n), len(self.languages)))
         for k in range(len(self.languages)):
-            seen = np.concatenate([[0], np.cumsum(masks >> np.array(k, masks.dtype) & 1, dtype=np.int64)])
+            if k % BITS == 0:
+                table = self.filter[k // BITS]
+                masks = table[at[0]]
+                for more in at[1:]:
+                    masks &= table[more]
+            seen = np.concatenate([[0], np.cumsum(masks >> np.array(k % BITS, masks.dtype) & 1, dtype=np.int64)])
             out[:, k] = np.maximum(0, np.diff(seen[first]) - n * wrong[k]) / (1 - min(wrong[k], 0.999))
         return n, out
 
@@ -99,13 +106,16 @@ def fit_languages(docs: DataFrame, text: str = "text", language: str = "lang", s
     At most about `sample` texts of each language are used, chosen by a hash of the text.
     An n-gram enters a language's filter when at least two of its texts and `share` of
     them hold it, which keeps out quotations.  Rows without text or language are ignored.
-    Up to 64 languages; the driver receives one number for each filled slot, `size` at most.
+    The driver receives one number for each filled slot, `size` at most for each 64 languages.
+    Without labelled texts the model knows no language.
     """
     rows = docs.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
-    counts = {r["language"]: r["count"] for r in rows.groupBy("language").count().orderBy("language").limit(65).collect()}
-    if not 0 < len(counts) <= 64:
-        raise ValueError("labelled texts of 1 to 64 languages are needed")
+    counts = {r["language"]: r["count"] for r in rows.groupBy("language").count().orderBy("language").collect()}
     names = list(counts)
+    kind = next(t for t, bits in ((np.uint8, 8), (np.uint16, 16), (np.uint32, 32), (np.uint64, BITS)) if len(names) <= bits or bits == BITS)
+    table = np.zeros((-(-len(names) // BITS), size), kind)
+    if not names:
+        return LanguageModel(names, table)
     number = F.create_map(*(F.lit(x) for k, name in enumerate(names) for x in (name, k)))[F.col("language")]
     part = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, min(1.0, sample / n))))[F.col("language")]
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part * (1 << 20)).select("text", number.alias("language"))
@@ -115,13 +125,12 @@ def fit_languages(docs: DataFrame, text: str = "text", language: str = "lang", s
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             at = np.concatenate(slots(np.asarray(b["gram"]).view(np.uint64), size))
-            mask = np.tile(np.left_shift(np.int64(1), np.asarray(b["language"]).astype(np.int64)), HASHES)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(mask)], ["slot", "mask"])
+            part, bit = np.divmod(np.asarray(b["language"]).astype(np.int64), BITS)
+            mask = np.left_shift(np.int64(1), bit)
+            yield pa.RecordBatch.from_arrays([pa.array(np.tile(part, HASHES)), pa.array(at), pa.array(np.tile(mask, HASHES))], ["part", "slot", "mask"])
 
-    filled = held.mapInArrow(places, "slot long, mask long").groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow()
-    kind = next(t for t, bits in ((np.uint8, 8), (np.uint16, 16), (np.uint32, 32), (np.uint64, 64)) if len(names) <= bits)
-    table = np.zeros(size, kind)
-    table[filled["slot"].to_numpy()] = filled["mask"].to_numpy().view(np.uint64).astype(kind)
+    filled = held.mapInArrow(places, "part long, slot long, mask long").groupBy("part", "slot").agg(F.bit_or("mask").alias("mask")).toArrow()
+    table[filled["part"].to_numpy(), filled["slot"].to_numpy()] = filled["mask"].to_numpy().view(np.uint64).astype(kind)
     return LanguageModel(names, table)
 
 
@@ -147,11 +156,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """`docs` with a struct column (language, score).
 
     `score` is the share of the text's n-grams that the language explains, 0 to 1.  Null texts
-    and texts without a letter are `und` with score 0.  An existing column named `language` is replaced.
+    and texts without a letter are `und` with score 0, as is every text if the model knows no language.  An existing column named `language` is replaced.
     """
+    none = F.struct(F.lit("und").alias("language"), F.lit(0.0).alias("score"))
+    if not model.languages:
+        return docs.withColumn(language, none)
     spoken = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     found = docs.withColumn(language, _predict_udf(docs, model)(text))
-    none = F.struct(F.lit("und").alias("language"), F.lit(0.0).alias("score"))
     return found.withColumn(language, F.when(spoken, F.col(language)).otherwise(none))
 
 
