@@ -33,13 +33,14 @@ SENSITIVE = {
 _SENSITIVE = re.compile("|".join(sorted(SENSITIVE, key=len, reverse=True)))
 #: A name, an assignment sign, then a quoted literal or a bare word.
 _PAIR = re.compile(r"""(?<![\w$.-])["']?([A-Za-z_$][\w$.-]*+)["']?[ \t]*+(?:=>|:=|=(?!=)|:(?![:/]))[ \t]*+(?:"([^"\n]*+)"|'([^'\n]*+)'|`([^`\n]*+)`|([^\s"'`;,(){}\[\]<>]++))""", re.ASCII)
-_PLACEHOLDER = re.compile(r"(?i)(?:none|null|true|false|change_?me|example|placeholder|your[_-]?\w*|x{3,}|\*+|\$.*|%.*|\{.*)\Z")
+#: Words that stand for a missing value, and whole variables: $NAME, ${...}, $(...), %NAME%, %(name)s, {name}, {{...}}, {%...%}.
+_PLACEHOLDER = re.compile(r"(?i)(?:none|null|true|false|change_?me|example|placeholder|your[_-]?\w*|x{3,}|\*+|\$[a-z_]\w*|\$\{[^{}]*\}|\$\([^()]*\)|%\w+%?|%\(\w+\)s|\{[\w.]*\}|\{\{[^{}]*\}\}|\{%[^{}]*%\})\Z")
 LEAST_SCORE = 0.5
 
 
 def strength(literal: str) -> float:
     """How much a literal looks like a secret, 0 to 1: its entropy in bits against that of 16 mixed characters."""
-    if len(literal) < ASSIGN_CHARS or " " in literal or _PLACEHOLDER.match(literal):
+    if len(literal) < ASSIGN_CHARS or _PLACEHOLDER.match(literal):
         return 0.0
     n = len(literal)
     bits = -sum(c * math.log2(c / n) for c in Counter(literal).values())
