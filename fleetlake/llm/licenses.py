@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 #: Beginnings of words; every rule's keyword holds one of them.
 LICENSE_WORDS = (
     "licen copyright rights permission restriction fee redistribution portions endorse advertising compliance misrepresented damages domain commons creativecommons "
-    "cc gnu gpl lgpl agpl bsd clause datenlizenz odbl wtfpl unlicense cecill mulan openrail zlib ncsa apache openssl python noncommercial sharealike noderiv proprietary "
+    "cc gnu gpl lgpl agpl mpl epl eupl cddl bsd clause datenlizenz odbl wtfpl unlicense cecill mulan openrail zlib ncsa apache openssl python noncommercial sharealike noderiv proprietary "
     "written prohibited published distribution mozilla fuck"
 ).split()
 #: How sure a detection of each section is.
