@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import bpe, jaccard, languages, licenses, passages, quality, secrets, sharding, suffixes, token_counts
+from fleetlake.llm import bpe, extraction, jaccard, languages, licenses, passages, quality, secrets, sharding, suffixes, token_counts, whitening
 from fleetlake.session import run_dir
 
 
@@ -127,3 +127,30 @@ def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that share a passage of 50 words or more with another document."""
     found = passages.repeated_passages(_table(spark, tables, "documents"))
     return found.withColumnRenamed("group", "group_id")
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each embedding along the 32 strongest components of all embeddings, scaled to unit variance.
+
+    Entries are whole numbers, 64 to a unit, so that sums and deviations are exact.
+    """
+    vectors = whitening.usable(_table(spark, tables, "embeddings"), "embedding")
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = vectors.select("vec_id", whole.alias("embedding"))
+    model = whitening.fit_whitening(vectors, components=32)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    error = whitening.identity_error(vectors, model)
+    n, sums = F.lit(model.n).cast("long"), F.lit([int(s) for s in model.sums])
+    apart = F.zip_with("embedding", sums, lambda x, s: n * x - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: total + x * x)
+    explained = F.lit([float(e) for e in model.variances / model.total])
+    rows = whitening.whiten(vectors, model).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened", F.get(explained, "at").alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = _table(spark, tables, "pages")
+    found = extraction.extract_text(pages, extraction.fit_block_odds(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
