@@ -24,26 +24,16 @@ from fleetlake import schemas as S
 from fleetlake.functions import clock
 from fleetlake.functions import paths as P
 from fleetlake.operators import audit, landing, refine, reports, snapshots
-from fleetlake.plans.lake import LAYERS, Lake
+from fleetlake.plans.changes import batch_note, load_changes
+from fleetlake.plans.lake import Lake
 from fleetlake.sinks.objects import move_objects
-from fleetlake.sinks.store import append_if_nonempty, parquet_append
+from fleetlake.sinks.store import append_if_nonempty
 from fleetlake.sinks.trusted import trusted_parquet_sink
 
 QUARANTINE_COLUMNS = ["path", "length", "reason", "body"]
 
 
-def _append(spark: SparkSession, lake: Lake, table: str, rows: DataFrame) -> None:
-    cols = spark.createDataFrame([], LAYERS[table]).columns
-    rows.select(*cols).write.mode("append").parquet(lake.path(table))
-
-
-def _append_by_day(spark: SparkSession, lake: Lake, table: str, rows: DataFrame) -> None:
-    """Appends rows with a `day` column (a few per landed file) to a table partitioned by day."""
-    cols = spark.createDataFrame([], LAYERS[table]).columns
-    rows.select(*cols, "day").repartition("day").write.mode("append").partitionBy("day").parquet(lake.path(table))
-
-
-def _days(files: DataFrame) -> list[date]:
+def _days(files: DataFrame) -> list[date | None]:
     """The day folders of some files, from their paths alone."""
     return [r[0] for r in files.select(P.day_of_folder("path").alias("day")).distinct().collect()]
 
@@ -52,17 +42,21 @@ def register(spark: SparkSession, lake: Lake, files: DataFrame, now: datetime) -
     """Adds the files that the registry lacks; it is read for their days only."""
     known = lake.read_days(spark, "registry", _days(files)).select("id")
     rows = audit.register_files(files, now).join(known, on="id", how="left_anti")
-    _append_by_day(spark, lake, "registry", rows.withColumn("day", P.day_of_folder("nm_arquivo")))
+    lake.append(spark, "registry", rows.withColumn("day", P.day_of_folder("nm_arquivo")).repartition("day"))
 
 
 def _stage(spark: SparkSession, lake: Lake, process: str, now: datetime, body: Callable[[], int]) -> int:
     """Runs `body()` (returning rows appended), then logs success, or logs the error and re-raises."""
+    def log(outcome: DataFrame) -> None:
+        none = F.lit(None).cast("string")
+        lake.append(spark, "process_log", outcome.select("*", none.alias("file"), none.alias("status"), F.col("dt_delta").alias("day")))
+
     try:
         n = body()
     except Exception as e:
-        _append(spark, lake, "process_log", audit.stage_outcome(spark, process, now, 0, f"{process}: {e}"))
+        log(audit.stage_outcome(spark, process, now, 0, f"{process}: {e}"))
         raise
-    _append(spark, lake, "process_log", audit.stage_outcome(spark, process, now, n))
+    log(audit.stage_outcome(spark, process, now, n))
     return n
 
 
@@ -125,17 +119,16 @@ def raw_to_bronze(spark: SparkSession, files: DataFrame, lake: Lake, now: dateti
     """Loads eligible landed files into bronze, with registry, trusted copy, log and quarantine.
 
     `files` has the binary-file source's columns.  Without `reload`, files
-    already handled (loaded, empty or quarantined, as recorded last in the
-    handled-files table) are skipped, so a rerun adds and logs nothing, and a
+    whose outcome is logged (loaded, empty or quarantined) are skipped, so a rerun adds and logs nothing, and a
     load that broke off is finished by the next one; with `reload` their earlier
     trusted and bronze output is replaced.  With `landing_root`
     and `archive_root`, loaded and empty files are moved to the archive.
     Returns the bronze rows written by this run.
     """
-    eligible = select_files(files, days)
+    eligible = offered = select_files(files, days)
+    days = _days(offered)
     if not reload:
-        done = lake.read_days(spark, "handled_files", _days(eligible)).select("id_arquivo").distinct()
-        eligible = eligible.join(done, on="id_arquivo", how="left_anti")
+        eligible = offered.join(handled_files(spark, lake, days), on="path", how="left_anti")
 
     # Register each attempt before its body is read; only path and length are scanned here.
     register(spark, lake, eligible, now)
@@ -147,107 +140,175 @@ def raw_to_bronze(spark: SparkSession, files: DataFrame, lake: Lake, now: dateti
         loaded = classified.filter(F.col("status").isin("ok", "empty")).select(
             P.file_id(P.relative_name("path")).alias("id_arquivo"), P.day_of_folder("path").alias("day"))
         write_bronze(spark, lake, rows, loaded, replace=reload)
-        _append(spark, lake, "process_log", audit.file_outcomes(classified, now))
-        seen = lake.read(spark, "quarantine_files").select("path")
-        _append(spark, lake, "quarantine_files", quarantine_rows(classified).join(seen, on="path", how="left_anti"))
-        if landing_root and archive_root:
-            done = classified.filter(F.col("status").isin("ok", "empty")).select("path")
-            move_objects(done, landing_root, archive_root, "path").count()
-        # Last: a file counts as handled only once all of the above is written.
-        _append_by_day(spark, lake, "handled_files", classified.select(
-            P.file_id(P.relative_name("path")).alias("id_arquivo"), "path", "status",
-            _now_local(now).alias("dt_processamento"), P.day_of_folder("path").alias("day")))
+        seen = lake.read_days(spark, "quarantine_files", days).select("path")
+        bad = quarantine_rows(classified).join(seen, on="path", how="left_anti")
+        lake.append(spark, "quarantine_files", bad.withColumn("day", P.day_of_folder("path")))
+        # A file's outcome in the log is also what marks it as handled, so all its rows are written by now.
+        outcomes = audit.file_outcomes(classified, now, keep=("status",))
+        lake.append(spark, "process_log", outcomes.withColumn("day", P.day_of_folder("file")))
     finally:
         classified.unpersist()
-    return lake.read_own(spark, "bronze").filter(F.col("dt_processamento") == _now_local(now)).select(*S.BRONZE_COLUMNS)
+    if landing_root and archive_root:
+        # Also those that an earlier run logged but could not move any more.
+        done = handled_files(spark, lake, days, "ok", "empty")
+        move_objects(offered.select("path").join(done, on="path", how="left_semi"), landing_root, archive_root, "path").count()
+    written = lake.read_own(spark, "bronze", "day").where(F.col("day").isin([d for d in days if d]))
+    return written.filter(F.col("dt_processamento") == _now_local(now)).select(*S.BRONZE_COLUMNS)
+
+
+def handled_files(spark: SparkSession, lake: Lake, days: Iterable[date | None], *statuses: str) -> DataFrame:
+    """Paths of the files of some day folders whose outcome is logged, with any or one of the given statuses."""
+    log = lake.read_days(spark, "process_log", days).where("file is not null")
+    return (log.where(F.col("status").isin(*statuses)) if statuses else log).select(F.col("file").alias("path")).distinct()
 
 
 def clean_positions(spark: SparkSession, lake: Lake, bronze: DataFrame) -> DataFrame:
     """Bronze rows fit for silver; the others go to the quarantine table with their reason, once for each file."""
     labelled = reports.position_quarantine(bronze)
-    seen = lake.read(spark, "quarantine_positions").select("id_arquivo").distinct()
-    bad = labelled.filter("reason IS NOT NULL").join(seen, "id_arquivo", "left_anti")
-    _append(spark, lake, "quarantine_positions", bad)
+    bad = labelled.filter("reason IS NOT NULL").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        seen = lake.read_days(spark, "quarantine_positions", [r[0] for r in bad.select("day").distinct().collect()])
+        new = bad.join(seen.select("id_arquivo").distinct(), "id_arquivo", "left_anti")
+        # A file's rows go to one task and so to one Parquet file, which is there or not after a failure.
+        append_if_nonempty(new.repartition("day", "id_arquivo"), lambda rows: lake.append(spark, "quarantine_positions", rows))
+    finally:
+        bad.unpersist()
     return labelled.filter("reason IS NULL").drop("reason")
 
 
+#: Positions to a Parquet file of silver and gold, about.
+ROWS_PER_FILE = 2_000_000
+
+
+def add_missing(spark: SparkSession, lake: Lake, table: str, rows: DataFrame, bus: str, days: set[date | None]) -> int:
+    """Appends the rows whose (bus, minute) `table` lacks, reading only the days they belong to, which are added to `days`.
+
+    Rows of one key go to one Parquet file, so after a failure a key is there with all its rows or not at all.
+    """
+    rows = rows.withColumn("day", F.to_date("dt_delta")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {r["day"]: r["count"] for r in rows.groupBy("day").count().collect()}
+        if not counts:
+            return 0
+        days.update(counts)
+        fresh = refine.new_keys_only(rows, lake.read_days(spark, table, counts), [(bus, bus), ("dt_delta", "dt_delta")])
+        laid_out = fresh.repartition(1 + sum(counts.values()) // ROWS_PER_FILE, "day", bus)
+        return append_if_nonempty(laid_out, lambda new: lake.append(spark, table, new)).rows_written
+    finally:
+        rows.unpersist()
+
+
+def _silver_mark(spark: SparkSession, lake: Lake) -> datetime | None:
+    """The latest snapshot time in silver, from its last day alone (and the seed)."""
+    last = lake.read_own(spark, "silver", "day").where(F.col("day") == F.lit(lake.last_day(spark, "silver"))).select("dt_delta")
+    return refine.high_water_mark(last.unionByName(lake.read_seed(spark, "silver").select("dt_delta"))).first()["mark"]
+
+
 def bronze_to_silver(spark: SparkSession, lake: Lake, now: datetime, late: str = "drop",
-                     quarantine: bool = False) -> DataFrame:
-    """Promotes new bronze rows to silver; returns the rows appended by this run.
+                     quarantine: bool = False, dated_by_folder: bool = False) -> DataFrame:
+    """Promotes bronze rows loaded since the last run to silver; returns the rows appended by this run.
 
     late="drop" keeps rows strictly after silver's high-water mark (null
     snapshot times pass only while silver is empty); late="merge" appends every
-    (vehicle, minute) key silver lacks instead, so late rows are kept.  With
-    `quarantine`, rows with a bad vehicle, hour or position are set aside.
+    (vehicle, minute) key silver lacks instead, so late rows are kept; only the days of the new rows are read.  With
+    `quarantine`, rows with a bad vehicle, hour or position are set aside.  Snapshot times take their date from the
+    load time or, with `dated_by_folder`, from the file's day folder, which also suits files that are loaded late.
     """
+    lake, days, stage = lake.current(spark), set(), f"silver-{late}"
+
     def body() -> int:
-        bronze = lake.read(spark, "bronze").select(*S.BRONZE_COLUMNS)
-        if quarantine:
-            bronze = clean_positions(spark, lake, bronze)
-        silver = lake.read(spark, "silver")
-        if late == "merge":
-            typed = refine.with_snapshot_time(bronze).select(
-                *[refine.int_or_null(c).alias(c) if c in S.NARROWED_TO_INT else F.col(c) for c in bronze.columns],
-                "dt_delta")
-            fresh = refine.new_keys_only(typed, silver, [("p", "p"), ("dt_delta", "dt_delta")])
-            rows = refine.restamp(refine.dedup_positions(fresh), now).select(*S.SILVER_COLUMNS)
-        else:
-            # The mark is one value; as a literal it prunes the bronze scan (see refine.loaded_after).
-            mark = refine.high_water_mark(silver).first()["mark"]
-            rows = refine.promote_to_silver(bronze, now, mark)
-        return append_if_nonempty(rows, parquet_append(lake.path("silver"))).rows_written
+        mark = None
+        if late == "drop":
+            # A batch that broke off is judged by the mark it began with, not by what it had written.
+            begun = batch_note(spark, lake, "bronze", stage)
+            mark = begun.read(spark) if begun.exists(spark) else _silver_mark(spark, lake)
+
+        def load(bronze: DataFrame, batch: str) -> int:
+            if late == "drop" and batch != "seed" and not begun.exists(spark):
+                begun.write(spark, mark)
+            if quarantine:
+                bronze = clean_positions(spark, lake, bronze)
+            by_load = clock.snapshot_time("dt_processamento", "hr")
+            by_folder = F.when(F.col("day").isNull(), by_load).otherwise(clock.naive_snapshot_time("day", "hr"))
+            dated = bronze.select(*S.BRONZE_COLUMNS, (by_folder if dated_by_folder else by_load).alias("dt_delta"))
+            return add_missing(spark, lake, "silver", refine.silver_of(refine.after_high_water(dated, mark), now), "p", days)
+
+        # Rows loaded long before the mark cannot pass it, which prunes the bronze scan (see refine.loaded_after).
+        prune = mark is not None and not quarantine and not dated_by_folder
+        return load_changes(spark, lake, "bronze", stage, load, (lambda rows: rows.filter(refine.loaded_after(mark))) if prune else lambda rows: rows)
 
     _stage(spark, lake, S.BRONZE_TO_SILVER, now, body)
-    return appended(spark, lake, "silver", now)
+    return appended(spark, lake, "silver", now, days)
 
 
 def silver_to_gold(spark: SparkSession, lake: Lake, now: datetime, incremental: bool = True) -> DataFrame:
-    """Appends to gold the silver rows whose (vehicle, minute) gold lacks; returns them.
+    """Appends to gold the rows that silver gained since the last run, if gold lacks their (vehicle, minute); returns them.
 
-    With `incremental=False` every silver row is appended again on each run.
+    Only the days of the new rows are read.  With `incremental=False` every silver row is appended again on each run.
     """
+    lake, days = lake.current(spark), set()
+
+    def load(silver: DataFrame, batch: str) -> int:
+        return add_missing(spark, lake, "gold", refine.restamp(refine.rename_gold(silver), now), "cd_prefixo_veiculo", days)
+
     def body() -> int:
-        silver = lake.read(spark, "silver")
         if incremental:
-            gold = lake.read(spark, "gold")
-            silver = refine.new_keys_only(silver, gold, [("p", "cd_prefixo_veiculo"), ("dt_delta", "dt_delta")])
-        rows = refine.restamp(refine.rename_gold(silver), now)
-        return append_if_nonempty(rows, parquet_append(lake.path("gold"))).rows_written
+            return load_changes(spark, lake, "silver", "gold", load)
+        rows = refine.restamp(refine.rename_gold(lake.read(spark, "silver")), now).withColumn("day", F.to_date("dt_delta"))
+        days.update(r[0] for r in rows.select("day").distinct().collect())
+        return append_if_nonempty(rows.repartition("day", "cd_prefixo_veiculo"), lambda new: lake.append(spark, "gold", new)).rows_written
 
     _stage(spark, lake, S.SILVER_TO_GOLD, now, body)
-    return appended(spark, lake, "gold", now)
+    return appended(spark, lake, "gold", now, days)
 
 
 def rebuild_history(spark: SparkSession, lake: Lake, now: datetime) -> Lake:
-    """Builds silver and gold anew from all of bronze and logs the run; returns the lake that holds them.
+    """Builds silver and gold anew from all of bronze, puts them in force and logs the run; returns the lake with them.
 
-    The new layers get folders of their own, so readers of `lake` see the old ones
-    until they switch, and a run that breaks off changes nothing.
+    The new layers get folders of their own.  Readers and later runs switch to both at once, when they are whole; a run
+    that breaks off changes nothing.  The old folders stay where they are.
     """
+    lake = lake.current(spark)
     new = lake.with_new(uuid.uuid4().hex[:12], "silver", "gold")
 
     def body() -> int:
         bronze = lake.read(spark, "bronze").select(*S.BRONZE_COLUMNS)
         rows = refine.silver_of(refine.current_loads(bronze, lake.read(spark, "registry")), now)
-        rows.write.parquet(new.path("silver"))
-        refine.rename_gold(new.read(spark, "silver")).write.parquet(new.path("gold"))
-        return new.read(spark, "gold").count()
+        new.append(spark, "silver", rows.withColumn("day", F.to_date("dt_delta")).repartition("day", "p"))
+        new.append(spark, "gold", refine.rename_gold(new.read(spark, "silver")).withColumn("day", F.to_date("dt_delta")))
+        n = new.read(spark, "gold").count()
+        new.publish(spark)
+        return n
 
     _stage(spark, lake, S.HISTORY_REBUILD, now, body)
     return new
 
 
-def appended(spark: SparkSession, lake: Lake, table: str, now: datetime) -> DataFrame:
-    """Rows a run appended to `table`, found by its run stamp (Parquet statistics skip other files)."""
-    return lake.read_own(spark, table).filter(F.col("dt_processamento") == F.lit(now).cast("timestamp"))
+def appended(spark: SparkSession, lake: Lake, table: str, now: datetime, days: Iterable[date | None]) -> DataFrame:
+    """Rows a run appended to `table`, found in the days it wrote by its run stamp."""
+    return lake.own_days(spark, table, days).filter(F.col("dt_processamento") == F.lit(now).cast("timestamp"))
 
 
-def refresh_cycle(spark: SparkSession, files: DataFrame, lake: Lake, now: datetime) -> DataFrame:
+def refresh_cycle(spark: SparkSession, files: DataFrame, lake: Lake, now: datetime, late: str = "drop", dated_by_folder: bool = False,
+                  landing_root: str | None = None, archive_root: str | None = None) -> DataFrame:
     """One scheduled cycle: new files to bronze, then silver, then gold; every stage logged.
 
-    Returns the cycle's process-log rows.
+    Bad files and bad positions are set aside.  With `landing_root` and `archive_root`, loaded and empty files
+    move to the archive.  Returns the cycle's process-log rows.
     """
-    raw_to_bronze(spark, files, lake, now).count()
-    bronze_to_silver(spark, lake, now)
+    raw_to_bronze(spark, files, lake, now, landing_root=landing_root, archive_root=archive_root)
+    bronze_to_silver(spark, lake, now, late=late, quarantine=True, dated_by_folder=dated_by_folder)
     silver_to_gold(spark, lake, now)
     return lake.read_own(spark, "process_log").filter(F.col("dt_processamento") == _now_local(now))
+
+
+def cycle_report(spark: SparkSession, lake: Lake, now: datetime) -> DataFrame:
+    """One row on the cycle that ran at `now`: files by status, vehicle rows loaded, set aside and promoted to gold."""
+    ran = F.col("dt_processamento") == _now_local(now)
+    files = lambda status: F.count_if(F.col("status") == status)
+    rows = lambda process: F.coalesce(F.sum(F.when(F.col("nm_processo") == process, F.col("qtde_registro"))), F.lit(0))
+    log = lake.read_own(spark, "process_log").where(ran).agg(
+        files("ok").alias("ok"), files("empty").alias("empty"), files("error").alias("failed"),
+        rows(S.FILE_TO_BRONZE).alias("bronze_rows"), rows(S.SILVER_TO_GOLD).alias("promoted"))
+    aside = lake.read_own(spark, "quarantine_positions").where(ran).agg(F.count("*").alias("quarantined"))
+    return log.crossJoin(aside)

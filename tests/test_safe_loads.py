@@ -35,11 +35,11 @@ def test_a_first_load_without_vehicles_writes_no_rows_and_the_next_one_works(spa
 def test_a_load_that_broke_off_after_bronze_is_finished_by_the_next(spark, tmp_path, monkeypatch):
     lake = Lake(str(tmp_path / "lake"))
     with monkeypatch.context() as m:
-        m.setattr(stages.audit, "file_outcomes", lambda *_: 1 / 0)
+        m.setattr(stages.audit, "file_outcomes", lambda *_, **__: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             stages.raw_to_bronze(spark, landed(spark, a=GOOD), lake, NOW)
     stages.raw_to_bronze(spark, landed(spark, a=GOOD), lake, datetime(2025, 3, 3, 13))
-    assert [lake.read(spark, t).count() for t in ("bronze", "process_log", "handled_files")] == [1, 1, 1]
+    assert [lake.read(spark, t).count() for t in ("bronze", "process_log", "registry")] == [1, 1, 1]
 
 
 def test_a_reloaded_file_without_vehicles_loses_its_earlier_rows(spark, tmp_path):
