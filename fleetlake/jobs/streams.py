@@ -43,9 +43,11 @@ def stream_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_busiest_lines_windowed(spark: SparkSession, root: str) -> DataFrame:
+    """Closed windows as the stream wrote them, and those that are still open at the end of the table."""
     out, ckpt = run_dir(spark, "line-windows"), run_dir(spark, "line-windows-checkpoint")
-    _twice(lambda: SJ.stream_busiest_lines_windowed(spark, read_stream_table(spark, root, "silver_positions"), out, ckpt))
-    return read_serving(spark, out).select("window_start", "cl", "vehicles", "observations")
+    _twice(lambda: SJ.stream_busiest_lines_windowed(read_stream_table(spark, root, "silver_positions"), out, ckpt))
+    still_open = SJ.open_windows(read_table(spark, root, "silver_positions"))
+    return spark.read.schema(still_open.schema).parquet(out).unionByName(still_open)
 
 
 def stream_latest_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -61,11 +63,11 @@ def stream_ingestion_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    """Lands the snapshots of the chunk topic as files; returns what has landed."""
     base = run_dir(spark, "land")
     _twice(lambda: SJ.land_snapshot_files(
-        spark, read_stream_table(spark, root, "feed_chunks"), f"{base}/staging", f"{base}/manifest",
-        f"{base}/raw/api", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/manifest/landed").select("snapshot_key", "day", "n_chunks", "document")
+        read_stream_table(spark, root, "feed_chunks"), f"{base}/manifest", f"{base}/raw/api", f"{base}/checkpoint"))
+    return SJ.landed_snapshots(spark, f"{base}/manifest").select("snapshot_key", "day", "n_chunks", "document")
 
 
 def _merge_order() -> list:

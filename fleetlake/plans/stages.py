@@ -38,9 +38,9 @@ def _days(files: DataFrame) -> list[date | None]:
     return [r[0] for r in files.select(P.day_of_folder("path").alias("day")).distinct().collect()]
 
 
-def register(spark: SparkSession, lake: Lake, files: DataFrame, now: datetime) -> None:
+def register(spark: SparkSession, lake: Lake, files: DataFrame, now: datetime, days: list[date | None] | None = None) -> None:
     """Adds the files that the registry lacks; it is read for their days only."""
-    known = lake.read_days(spark, "registry", _days(files)).select("id")
+    known = lake.read_days(spark, "registry", _days(files) if days is None else days).select("id")
     rows = audit.register_files(files, now).join(known, on="id", how="left_anti")
     lake.append(spark, "registry", rows.withColumn("day", P.day_of_folder("nm_arquivo")).repartition("day"))
 
@@ -126,20 +126,31 @@ def raw_to_bronze(spark: SparkSession, files: DataFrame, lake: Lake, now: dateti
     Returns the bronze rows written by this run.
     """
     eligible = offered = select_files(files, days)
-    days = _days(offered)
     if not reload:
-        eligible = offered.join(handled_files(spark, lake, days), on="path", how="left_anti")
+        # What earlier loads handled goes first, so that later steps only touch the days of new files.
+        eligible = offered.join(handled_files(spark, lake, _days(offered)), on="path", how="left_anti")
+    new_days = _days(eligible)
+    if new_days:
+        _load_files(spark, lake, eligible, now, new_days, reload)
+    if landing_root and archive_root:
+        # Also those that an earlier run logged but could not move any more.
+        done = handled_files(spark, lake, _days(offered), "ok", "empty")
+        move_objects(offered.select("path").join(done, on="path", how="left_semi"), landing_root, archive_root, "path").count()
+    return lake.own_days(spark, "bronze", new_days).filter(F.col("dt_processamento") == _now_local(now))
 
+
+def _load_files(spark: SparkSession, lake: Lake, files: DataFrame, now: datetime, days: list[date | None], replace: bool) -> None:
+    """Writes all that a load keeps of some files, their logged outcomes last."""
     # Register each attempt before its body is read; only path and length are scanned here.
-    register(spark, lake, eligible, now)
+    register(spark, lake, files, now, days)
 
-    classified = snapshots.classify_snapshots(eligible).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = snapshots.classify_snapshots(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = bronze_rows(classified, now)
         trusted_parquet_sink(rows, lake.trusted, clustered=True)
         loaded = classified.filter(F.col("status").isin("ok", "empty")).select(
             P.file_id(P.relative_name("path")).alias("id_arquivo"), P.day_of_folder("path").alias("day"))
-        write_bronze(spark, lake, rows, loaded, replace=reload)
+        write_bronze(spark, lake, rows, loaded, replace=replace)
         seen = lake.read_days(spark, "quarantine_files", days).select("path")
         bad = quarantine_rows(classified).join(seen, on="path", how="left_anti")
         lake.append(spark, "quarantine_files", bad.withColumn("day", P.day_of_folder("path")))
@@ -148,12 +159,6 @@ def raw_to_bronze(spark: SparkSession, files: DataFrame, lake: Lake, now: dateti
         lake.append(spark, "process_log", outcomes.withColumn("day", P.day_of_folder("file")))
     finally:
         classified.unpersist()
-    if landing_root and archive_root:
-        # Also those that an earlier run logged but could not move any more.
-        done = handled_files(spark, lake, days, "ok", "empty")
-        move_objects(offered.select("path").join(done, on="path", how="left_semi"), landing_root, archive_root, "path").count()
-    written = lake.read_own(spark, "bronze", "day").where(F.col("day").isin([d for d in days if d]))
-    return written.filter(F.col("dt_processamento") == _now_local(now)).select(*S.BRONZE_COLUMNS)
 
 
 def handled_files(spark: SparkSession, lake: Lake, days: Iterable[date | None], *statuses: str) -> DataFrame:
@@ -302,13 +307,20 @@ def refresh_cycle(spark: SparkSession, files: DataFrame, lake: Lake, now: dateti
     return lake.read_own(spark, "process_log").filter(F.col("dt_processamento") == _now_local(now))
 
 
-def cycle_report(spark: SparkSession, lake: Lake, now: datetime) -> DataFrame:
-    """One row on the cycle that ran at `now`: files by status, vehicle rows loaded, set aside and promoted to gold."""
+def scheduled_cycle(spark: SparkSession, files: DataFrame, lake: Lake, now: datetime, landing_root: str, archive_root: str) -> DataFrame:
+    """A cycle over the files landed so far, late ones included, and one row on what it did.
+
+    The row counts the files handled by status, vehicle rows loaded, set aside and promoted to gold, and the landed
+    files that are left outside the archive.  It is taken from the log, so it can be read at any later time.
+    """
+    refresh_cycle(spark, files, lake, now, late="merge", dated_by_folder=True, landing_root=landing_root, archive_root=archive_root)
+    landed = files.where(~P.in_processed("path")).select("path")
+    days = _days(landed)
+    left = landed.join(handled_files(spark, lake, days, "ok", "empty"), on="path", how="left_anti").count()
     ran = F.col("dt_processamento") == _now_local(now)
-    files = lambda status: F.count_if(F.col("status") == status)
+    count = lambda status: F.count_if(F.col("status") == status)
     rows = lambda process: F.coalesce(F.sum(F.when(F.col("nm_processo") == process, F.col("qtde_registro"))), F.lit(0))
-    log = lake.read_own(spark, "process_log").where(ran).agg(
-        files("ok").alias("ok"), files("empty").alias("empty"), files("error").alias("failed"),
-        rows(S.FILE_TO_BRONZE).alias("bronze_rows"), rows(S.SILVER_TO_GOLD).alias("promoted"))
-    aside = lake.read_own(spark, "quarantine_positions").where(ran).agg(F.count("*").alias("quarantined"))
-    return log.crossJoin(aside)
+    aside = lake.own_days(spark, "quarantine_positions", days).where(ran).count()
+    return lake.read_own(spark, "process_log").where(ran).agg(
+        count("ok").alias("ok"), count("empty").alias("empty"), count("error").alias("failed"), rows(S.FILE_TO_BRONZE).alias("bronze_rows"),
+        F.lit(aside).cast("bigint").alias("quarantined"), rows(S.SILVER_TO_GOLD).alias("promoted"), F.lit(left).cast("bigint").alias("left_over"))

@@ -9,11 +9,14 @@ nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 from pyspark.storagelevel import StorageLevel
 
 from fleetlake.functions import clock
@@ -86,24 +89,27 @@ def windowed_line_counts(silver: DataFrame, width: str = "10 minutes", lateness:
                       F.size("_obs").cast("bigint").alias("observations"))
 
 
-def stream_busiest_lines_windowed(spark: SparkSession, silver: DataFrame, path: str, checkpoint: str,
-                                  trigger: dict | None = None, mode: str = "update") -> StreamingQuery:
-    """Per-window distinct buses per line, as a stream.
+def stream_busiest_lines_windowed(silver: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Distinct buses per line and window: each window is written to `path` once, when the watermark passes its end.
 
-    mode="append" emits each window once, when the watermark passes its end,
-    through Spark's exactly-once file sink (for alerting on closed windows).
-    mode="update" keeps a table upserted by (window_start, cl) as windows
-    change, so it also holds the windows the watermark has not closed yet.
+    The Parquet sink and the checkpoint keep a restart from writing a window again.  See `open_windows` for the others.
     """
     counts = windowed_line_counts(silver)
-    if mode == "append":
-        return _start(counts.writeStream.format("parquet").option("path", path).outputMode("append"),
-                      checkpoint, trigger)
+    return _start(counts.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, trigger)
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        upsert(spark, path, batch, ["window_start", "cl"])
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+def open_windows(silver: DataFrame, width: str = "10 minutes", lateness: str = "30 minutes") -> DataFrame:
+    """The windows that the stream has not closed yet, counted from the rows of the last minutes alone.
+
+    `silver` is the table that the stream reads, up to where the stream has read it.
+    """
+    rows = silver.filter("p IS NOT NULL AND cl IS NOT NULL")
+    last = rows.agg(F.max("dt_delta")).first()[0]
+    if last is None:
+        return windowed_line_counts(silver.limit(0), width)
+    watermark = F.lit(last) - F.expr(f"INTERVAL {lateness}")
+    recent = rows.filter(F.col("dt_delta") > watermark - F.expr(f"INTERVAL {width}"))
+    return windowed_line_counts(recent, width).filter(F.col("window_start") + F.expr(f"INTERVAL {width}") > watermark)
 
 
 def latest_order() -> list[Column]:
@@ -146,45 +152,73 @@ def stream_ingestion_monitor(spark: SparkSession, log: DataFrame, path: str, che
     return _start(hourly_log_counts(log).writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
-def land_snapshot_files(spark: SparkSession, records: DataFrame, staging: str, manifest: str, landing_root: str,
-                        checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def whole_snapshots(records: DataFrame) -> DataFrame:
+    """Topic stream -> one row per snapshot (snapshot_key, n_chunks, payload, first_at) once all its chunks are there.
+
+    The chunks of open sets wait in the stream's state, each only once and for as long as it takes.  Of a snapshot that is complete
+    its key alone is kept, so that chunks delivered again don't make it whole a second time.
+    """
+
+    def gather(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        done, first, counts, ids, values = state.get if state.exists else (False, None, [], [], [])
+        if done:
+            return
+        parts, counts = dict(zip(ids, values)), set(counts)
+        for batch in batches:
+            counts.update(int(n) for n in batch["chunk_count"])
+            for number, value in zip(batch["chunk_id"], batch["value"]):
+                parts.setdefault(int(number), bytes(value) if value is not None else b"")
+            least = int(batch["at"].min())
+            first = least if first is None else min(first, least)
+        if len(counts) == 1 and parts.keys() == set(range(*counts)):
+            state.update((True, None, [], [], []))
+            yield pd.DataFrame({"snapshot_key": [key[0]], "n_chunks": [len(parts)], "payload": [b"".join(parts[i] for i in sorted(parts))], "at": [first]})
+        else:
+            state.update((False, first, sorted(counts), list(parts), list(parts.values())))
+
+    chunks = MSG.keyed_chunks(records).select("snapshot_key", "chunk_id", "chunk_count", "value", F.unix_micros("timestamp").alias("at"))
+    whole = chunks.groupBy("snapshot_key").applyInPandasWithState(
+        gather, "snapshot_key string, n_chunks int, payload binary, at long",
+        "done boolean, first long, counts array<int>, ids array<int>, parts array<binary>", "append", "NoTimeout")
+    return whole.select("snapshot_key", "n_chunks", "payload", F.timestamp_micros("at").alias("first_at"))
+
+
+def land_snapshot_files(records: DataFrame, manifest: str, landing_root: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
     """Consumes the chunk topic and lands each complete snapshot as one JSON file in its day folder.
 
-    Each micro-batch appends its keyed chunks to a staging table, rebuilds only
-    the keys it touched from everything staged so far, and lands those that
-    are complete and not yet in the manifest.  Incomplete sets wait in staging
-    for their missing chunks; the manifest keeps a snapshot from landing twice.
+    `manifest` lists what has landed, in one folder for each micro-batch.  A batch that is run again after a failure
+    completes the same snapshots, and writes the same files and the same folder.
     """
-    def land(batch: DataFrame, epoch: int) -> None:
-        chunks = MSG.keyed_chunks(batch).select("snapshot_key", "chunk_id", "chunk_count", "value", "timestamp")
-        chunks = chunks.persist(StorageLevel.MEMORY_AND_DISK)
-        chunks.write.mode("append").parquet(staging)
-        touched = chunks.select("snapshot_key").distinct()
-        staged = spark.read.parquet(staging).join(touched, on="snapshot_key", how="left_semi")
-        done = MSG.assemble(staged)
-        if path_exists(spark, f"{manifest}/landed"):
-            landed = spark.read.parquet(f"{manifest}/landed").select("snapshot_key")
-            done = done.join(landed, on="snapshot_key", how="left_anti")
+    def land(done: DataFrame, epoch: int) -> None:
         day = F.to_date(clock.wall_clock("first_at"))
         named = done.select(
             "snapshot_key", day.alias("day"), "n_chunks", "payload",
             F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("/pos_"),
                      F.date_format(clock.wall_clock("first_at"), "yyyyMMdd_HHmm"), F.lit("_"),
                      F.substring(F.sha2(F.col("snapshot_key"), 256), 1, 16), F.lit(".json")).alias("name"))
-        named = named.checkpoint()
-        write_objects(named, landing_root, "name", "payload").count()
-        named.select("snapshot_key", "day", "n_chunks", F.col("payload").cast("string").alias("document"), "name") \
-            .write.mode("append").parquet(f"{manifest}/landed")
-        chunks.unpersist()
+        named = named.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if write_objects(named, landing_root, "name", "payload").count():
+                listed = named.select("snapshot_key", "day", "n_chunks", F.col("payload").cast("string").alias("document"), "name")
+                listed.write.mode("overwrite").parquet(f"{manifest}/batch={epoch}")
+        finally:
+            named.unpersist()
+
+    return _start(whole_snapshots(records).writeStream.foreachBatch(land), checkpoint, trigger)
+
 
-    return _start(records.writeStream.foreachBatch(land), checkpoint, trigger)
+def landed_snapshots(spark: SparkSession, manifest: str) -> DataFrame:
+    """What `land_snapshot_files` has landed."""
+    schema = "snapshot_key string, day date, n_chunks int, document string, name string"
+    return spark.read.schema(schema).parquet(manifest) if path_exists(spark, manifest) else spark.createDataFrame([], schema)
 
 
 def stream_archive(spark: SparkSession, source_root: str, archive_root: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Moves newly landed ok and empty files from `source_root` to `archive_root` (same relative path).
 
-    Error files stay where they are for inspection.  The source's checkpoint
+    Files that a load would not take, by their name, and error files stay where they are.  The source's checkpoint
     records every file offered, so a file is never offered again even when its
     move failed; a failed move is reported by `move_objects` and leaves the file
     in place.  `archive_root` must lie outside `source_root`.
@@ -192,7 +226,7 @@ def stream_archive(spark: SparkSession, source_root: str, archive_root: str, che
     files = landed_files_stream(spark, source_root, source_root, pattern="*")
 
     def archive(batch: DataFrame, epoch: int) -> None:
-        done = classify_snapshots(batch).filter(F.col("status").isin("ok", "empty")).select("path")
+        done = classify_snapshots(ST.select_files(batch)).filter(F.col("status").isin("ok", "empty")).select("path")
         move_objects(done, source_root, archive_root, "path").count()
 
     return _start(files.writeStream.foreachBatch(archive), checkpoint, trigger)

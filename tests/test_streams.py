@@ -82,18 +82,40 @@ def test_dwells_match_a_plain_python_scan(spark, odd):
     assert got == want
 
 
-def test_append_mode_emits_only_closed_windows(spark, sf001):
-    out, ckpt = tempfile.mkdtemp(prefix="win-"), tempfile.mkdtemp(prefix="ckpt-")
-    silver = read_table(spark, sf001, "silver_positions")
-    from fleetlake.sources.tables import read_stream_table
-
-    SJ.stream_busiest_lines_windowed(spark, read_stream_table(spark, sf001, "silver_positions"), out, ckpt,
-                                     mode="append").awaitTermination()
-    closed = spark.read.parquet(out)
-    latest = silver.agg(F.max("dt_delta")).first()[0]
-    # Only windows ending at or before the watermark (latest minus 30 minutes) are emitted.
-    closes = F.col("window_start") + F.expr("INTERVAL 10 MINUTES")
-    assert closed.count() > 0
-    assert closed.filter(closes > F.lit(latest) - F.expr("INTERVAL 30 MINUTES")).count() == 0
-    full = JS.stream_busiest_lines_windowed(spark, sf001)
-    assert closed.select("window_start", "cl", "vehicles", "observations").exceptAll(full).count() == 0
+def test_each_window_is_written_once_when_it_closes(spark, tmp_path):
+    # Made-up positions, one file to a micro-batch; the watermark trails the latest by half an hour.
+    at = lambda hhmm: datetime(2024, 1, 1, int(hhmm[:2]), int(hhmm[3:]))
+    batches = [[(1, "10:01"), (1, "10:01"), (2, "10:02")], [(3, "10:09"), (1, "10:35")], [(4, "10:41")], [(9, "10:03"), (5, "11:30")]]
+    src, out, ckpt = (str(tmp_path / x) for x in ("src", "out", "ckpt"))
+    schema, written = "p int, cl int, dt_delta timestamp_ntz", []
+    for i, batch in enumerate(batches):
+        spark.createDataFrame([(p, 7, at(t)) for p, t in batch], schema).coalesce(1).write.parquet(f"{src}/f{i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        SJ.stream_busiest_lines_windowed(stream, out, ckpt).awaitTermination()
+        rows = spark.read.parquet(out).collect() if i else []
+        written.append(sorted((f"{r.window_start:%H:%M}", r.vehicles, r.observations) for r in rows))
+    assert written == [[], [], [("10:00", 3, 3)], [("10:00", 3, 3), ("10:30", 1, 1), ("10:40", 1, 1)]]
+    left = SJ.open_windows(spark.read.option("recursiveFileLookup", "true").parquet(src)).collect()
+    assert [(f"{r.window_start:%H:%M}", r.vehicles) for r in left] == [("11:30", 1)]
+
+
+def test_chunks_wait_in_the_stream_until_their_snapshot_is_whole(spark, tmp_path):
+    # Made-up records: a cut inside a character, a chunk delivered again, and sets that end in later batches or never.
+    from fleetlake.operators.messages import pack_records
+    from fleetlake.schemas import MESSAGE_DDL
+
+    text = "añb".encode()
+    batches = [[("k", 1, 2, text[2:]), ("open", 0, 2, b"x")], [("k", 0, 2, text[:2]), ("k", 0, 2, text[:2])], [("k", 0, 2, text[:2]), ("k", 1, 2, text[2:]), ("one", 0, 1, b"{}")]]
+    src, manifest, ckpt = (str(tmp_path / x) for x in ("src", "manifest", "ckpt"))
+    landed = []
+    for i, batch in enumerate(batches):
+        records = pack_records(spark.createDataFrame(batch, "snapshot_key string, chunk_id int, chunk_count int, value binary"))
+        when = F.lit(f"2024-01-0{3 - i} 02:30:00").cast("timestamp")
+        records.select("*", F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"), when.alias("timestamp"), F.lit(0).alias("timestampType")).write.parquet(f"{src}/f{i}")
+        for _ in range(2):  # the second run finds nothing new
+            stream = spark.readStream.schema(MESSAGE_DDL).option("recursiveFileLookup", "true").parquet(src)
+            SJ.land_snapshot_files(stream, manifest, str(tmp_path / "raw"), ckpt).awaitTermination()
+        landed.append(sorted((r.snapshot_key, str(r.day), r.n_chunks, r.document) for r in SJ.landed_snapshots(spark, manifest).collect()))
+    k = ("k", "2024-01-01", 2, "añb")
+    assert landed == [[], [k], [k, ("one", "2023-12-31", 1, "{}")]]
+    assert {p.read_bytes() for p in (tmp_path / "raw").rglob("*.json")} == {text, b"{}"}
