@@ -10,7 +10,8 @@ from __future__ import annotations
 import codecs
 import json
 import unicodedata
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, repeat
 
@@ -20,9 +21,11 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
-#: Words whose tokens a worker remembers before it starts afresh.
-CACHE_SIZE = 800_000
+#: A worker remembers the tokens of at most twice so many words, about 160 bytes each, and of no word of REMEMBERED letters or more.
+CACHE_SIZE = 120_000
+REMEMBERED = 64
 
 
 def byte_letters() -> list[str]:
@@ -51,10 +54,44 @@ def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
     return most + max((len(a) + len(b) for a, b in merges), default=1)
 
 
+@lru_cache(1)
+def disputed_characters() -> frozenset[str]:
+    """Characters that the tokenizers library and Python lower-case or class differently, as their Unicode versions differ."""
+    given = [chr(c) for c in range(0x40000) if not 0xD800 <= c < 0xE000]  # no letters or numbers are assigned beyond
+    lowered = normalizers.Lowercase().normalize_str("\n".join(given)).split("\n")
+    found = {c for c, low in zip((c for c in given if c != "\n"), filter(None, lowered)) if c.lower() != low}
+    for kind in (r"\p{L}+", r"\p{N}+", r"\s+"):
+        runs = pre_tokenizers.Split(Regex(kind), "removed", invert=True).pre_tokenize_str("".join(given))
+        found |= set("".join(run for run, _ in runs)) ^ set("".join(regex.findall(kind, "".join(given))))
+    return frozenset(found)
+
+
+class Remembered(dict):
+    """What `encode` gives for words, kept for those seen lately.
+
+    When CACHE_SIZE words are held they become the older half, and the half before them is forgotten.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode(word)
+        if len(word) < REMEMBERED:
+            if len(self) >= CACHE_SIZE:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class Transducer:
-    """Encodes texts as the tokenizer file says."""
+    """Encodes texts as the tokenizer file says; `disputed` characters are lower-cased and classed by the library."""
 
-    def __init__(self, spec: str) -> None:
+    def __init__(self, spec: str, disputed: frozenset[str]) -> None:
         parts = json.loads(spec)
         model = parts["model"]
         self.vocabulary: dict[str, int] = model["vocab"]
@@ -69,8 +106,10 @@ class Transducer:
         self.nfc, self.lower = "NFC" in kinds, "Lowercase" in kinds
         splits = [s["pattern"]["Regex"] for s in (parts["pre_tokenizer"] or {}).get("pretokenizers", ()) if s["type"] == "Split"]
         self.split = regex.compile(splits[0])
+        self.library_split = pre_tokenizers.Split(Regex(splits[0]), "removed", invert=True)
+        self.disputed = disputed
         self.letters = byte_letters()
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = Remembered(self.word)
 
     def merged(self, symbols: list[str]) -> list[str]:
         """All merges of a short run of symbols, lowest rank first."""
@@ -113,39 +152,40 @@ class Transducer:
                 buffer = buffer[at:]
         yield from self.merged(buffer)
 
-    def word(self, word: str) -> tuple[int, ...]:
+    def word(self, word: str) -> bytes:
+        """The ids of a word's tokens, as 32-bit numbers."""
         letters = self.letters
         data = word.encode("utf-8")
         if len(data) < 64:  # far less than the stream buffers
             tokens = self.merged([*map(letters.__getitem__, data[:-1]), letters[data[-1]] + self.suffix])
         else:
             tokens = self.stream(chain((letters[b] for b in data[:-1]), (letters[data[-1]] + self.suffix,)))
-        ids = tuple(self.vocabulary[t] for t in tokens if t in self.vocabulary)
-        if len(word) < 64:
-            self.known[word] = ids
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        for part in self.marks.split(text) if self.marks and "<" in text else (text,):
+        return array("i", [self.vocabulary[t] for t in tokens if t in self.vocabulary]).tobytes()
+
+    def words(self, text: str) -> list[str]:
+        """The normalised words of a text without special tokens."""
+        if self.nfc and not unicodedata.is_normalized("NFC", text):
+            text = unicodedata.normalize("NFC", text)
+        if not text.isascii() and not self.disputed.isdisjoint(text):
+            text = normalizers.Lowercase().normalize_str(text) if self.lower else text
+            return [word for word, _ in self.library_split.pre_tokenize_str(text)]
+        if self.lower:
+            text = text.replace("Σ", "σ").lower()  # no final sigma: each letter is lowered alone
+        return self.split.findall(text)
+
+    def encode(self, text: str) -> np.ndarray:
+        out = []
+        for part in self.marks.split(text) if any(mark in text for mark in self.special) else (text,):
             if part in self.special:
-                out.append(self.special[part])
-                continue
-            if self.nfc and not unicodedata.is_normalized("NFC", part):
-                part = unicodedata.normalize("NFC", part)
-            if self.lower:
-                part = part.replace("Σ", "σ").lower()  # no final sigma: each letter is lowered alone
-            known, word = self.known, self.word
-            for w in self.split.findall(part):
-                out += known.get(w) or word(w)
-        if len(self.known) > CACHE_SIZE:
-            self.known.clear()
-        return out
+                out.append(array("i", [self.special[part]]).tobytes())
+            else:
+                out.append(b"".join(map(self.known.__getitem__, self.words(part))))
+        return np.frombuffer(b"".join(out), np.int32)
 
 
 @lru_cache(2)
-def _transducer(spec: str) -> Transducer:
-    return Transducer(spec)
+def _transducer(spec: str, disputed: frozenset[str]) -> Transducer:
+    return Transducer(spec, disputed)
 
 
 def text_of_bytes(pieces: Iterable[bytes]) -> Iterator[str]:
@@ -169,12 +209,12 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids:
     For BPE tokenizer files that split words by a pattern.  Special tokens written in a text
     get their own ids.  Null and empty texts have no tokens.  An existing column of that name is replaced.
     """
-    spec = _shared_spec(docs, tokenizer_file)
+    spec, disputed = _shared_spec(docs, tokenizer_file), disputed_characters()
 
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transducer = _transducer(spec.value)
+        transducer = _transducer(spec.value, disputed)
         for batch in texts:
-            found = [np.array(transducer.encode(t.as_py() or ""), np.int32) for t in batch]
+            found = [transducer.encode(t.as_py() or "") for t in batch]
             bounds = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)]).astype(np.int32)
             yield pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int32), *found]))
 

@@ -77,7 +77,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", token
             out = []
             for value in batch:
                 t, n = value.as_py() or "", 0
-                if cut and "<" in t and cut.search(t):
+                if any(mark in t for mark in special):
                     parts = cut.split(t)
                     n = len(parts) - 1
                 else:
