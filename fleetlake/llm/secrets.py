@@ -11,6 +11,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,14 +26,26 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 ASSIGN_CHARS, ACCESS_CHARS = 6, 20
 
-#: How telling parts of a name are.
+#: How telling words in a name are.
 SENSITIVE = {
-    "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "apikey": 1.0, "api_key": 1.0, "api-key": 1.0,
-    "privatekey": 1.0, "private_key": 1.0, "private-key": 1.0, "accesskey": 0.9, "access_key": 0.9, "access-key": 0.9, "credential": 0.9, "auth": 0.7,
+    "password": 1.0, "passwords": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "secrets": 1.0, "token": 0.9, "credential": 0.9, "credentials": 0.9, "auth": 0.7,
+    "apikey": 1.0, "api_key": 1.0, "privatekey": 1.0, "private_key": 1.0, "accesskey": 0.9, "access_key": 0.9,
 }
-_SENSITIVE = re.compile("|".join(sorted(SENSITIVE, key=len, reverse=True)))
-#: A name, an assignment sign, then a quoted literal or a bare word.
-_PAIR = re.compile(r"""(?<![\w$.-])["']?([A-Za-z_$][\w$.-]*+)["']?[ \t]*+(?:=>|:=|=(?!=)|:(?![:/]))[ \t]*+(?:"([^"\n]*+)"|'([^'\n]*+)'|`([^`\n]*+)`|([^\s"'`;,(){}\[\]<>]++))""", re.ASCII)
+#: Whether a text can hold any of them.
+_HINT = re.compile(r"pass(?:word|wd|phrase)|pwd|secret|token|credential|auth|(?:api|private|access)[_.-]?key")
+#: The words of a name: apiKey, api_key, API-KEY and api.key have the same two.
+_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_WHOLE = re.compile(r"(?<![a-z])(?:" + "|".join(sorted(SENSITIVE, key=len, reverse=True)) + r")(?![a-z])")
+
+#: A name and an assignment sign.
+_TARGET = re.compile(r"""(?<![\w$.-])["']?([A-Za-z_$][\w$.-]*+)["']?[ \t]*+(?:=>|:=|=(?!=)|:(?![:/]))[ \t]*+""", re.ASCII)
+#: A quoted literal, three quotes first; a backslash takes the next character along.
+_QUOTED = re.compile(r'''(?:[rbuf]{1,2}(?=["']))?(?:"""((?:[^"\\]|\\.|"(?!""))*+)"""|\'{3}((?:[^'\\]|\\.|'(?!''))*+)\'{3}|"((?:[^"\\\n]|\\[^\n])*+)"|'((?:[^'\\\n]|\\[^\n])*+)'|`([^`\n]*+)`)''', re.DOTALL | re.IGNORECASE)
+_BARE = re.compile(r"""[^\s"'`;,(){}\[\]<>]++""")
+#: What may stand between the parts of one literal: white space or a plus sign; line ends only after a sign, a backslash or an open bracket.
+_JOINT = re.compile(r"[ \t]*+(?:\+\s*+|\\\n[ \t]*+)?")
+_JOINT_IN_BRACKETS = re.compile(r"\s*+(?:\+\s*+)?")
+_BRACKET = re.compile(r"""\(\s*+(?=[rbufRBUF]{0,2}["'])""")
 #: Words that stand for a missing value, and whole variables: $NAME, ${...}, $(...), %NAME%, %(name)s, {name}, {{...}}, {%...%}.
 _PLACEHOLDER = re.compile(r"(?i)(?:none|null|true|false|change_?me|example|placeholder|your[_-]?\w*|x{3,}|\*+|\$[a-z_]\w*|\$\{[^{}]*\}|\$\([^()]*\)|%\w+%?|%\(\w+\)s|\{[\w.]*\}|\{\{[^{}]*\}\}|\{%[^{}]*%\})\Z")
 LEAST_SCORE = 0.5
@@ -47,20 +60,47 @@ def strength(literal: str) -> float:
     return min(1.0, bits / 40)
 
 
+@lru_cache(10_000)
+def sensitivity(name: str) -> float:
+    """How telling a name is, by its whole words: `auth_token` is, `author` and `tokenizer` are not."""
+    if not _HINT.search(name.lower()):
+        return 0.0
+    return max((SENSITIVE[w] for w in _WHOLE.findall("_".join(_PART.findall(name)).lower())), default=0.0)
+
+
+def literal_at(text: str, at: int) -> tuple[int, int, str, bool] | None:
+    """The literal that begins at a place: its span without the outer quotes, its value, and whether it is a bare word.
+
+    Parts that the source joins, side by side or by a plus sign, are one literal.
+    """
+    bracket = _BRACKET.match(text, at)
+    part = _QUOTED.match(text, bracket.end() if bracket else at)
+    if not part:
+        bare = _BARE.match(text, at)
+        return bare and (*bare.span(), bare[0], True)
+    start, values = part.start(part.lastindex), []
+    while part:
+        end = part.end(part.lastindex)
+        values.append(part[part.lastindex])
+        part = _QUOTED.match(text, (_JOINT_IN_BRACKETS if bracket else _JOINT).match(text, part.end()).end())
+    return start, end, "".join(values), False
+
+
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     """Spans and scores of literals that reach a sensitive name, directly or through constants."""
-    pairs, literals = [], {}
-    for m in _PAIR.finditer(text):
-        group = next(g for g in (2, 3, 4, 5) if m.start(g) >= 0)
-        name, value = m[1], m[group]
-        where = literals.get(value) if group == 5 else None  # a bare word may name a constant
-        literals[name] = where or m.span(group)
-        pairs.append((name, literals[name]))
+    constants: dict[str, tuple[int, int, str]] = {}
     best: dict[tuple[int, int], float] = {}
-    for name, span in pairs:
-        weight = max((SENSITIVE[x] for x in _SENSITIVE.findall(name.lower())), default=0.0)
-        if weight and (score := weight * strength(text[slice(*span)])) >= LEAST_SCORE:
-            best[span] = max(score, best.get(span, 0.0))
+    at = 0
+    while target := _TARGET.search(text, at):
+        at = target.end()
+        if not (found := literal_at(text, at)):
+            continue
+        *literal, bare = found
+        at = max(at, literal[1])
+        start, end, value = constants[target[1]] = constants.get(literal[2], literal) if bare else literal  # a bare word may name a constant
+        weight = sensitivity(target[1])
+        if weight and (score := weight * strength(value)) >= LEAST_SCORE:
+            best[start, end] = max(score, best.get((start, end), 0.0))
     return [(a, b, s) for (a, b), s in best.items()]
 
 
@@ -73,7 +113,7 @@ def scan(text: str | None) -> list[tuple[int, int, int, float]]:
         found += [(*m.span(), 1, 1.0) for m in ACCESS.finditer(text) if len(m[0]) >= ACCESS_CHARS]
     if ":" in text or "=" in text:
         low = text.lower()
-        if _SENSITIVE.search(low):
+        if _HINT.search(low):
             found += [(*m.span(), 0, 1.0) for m in ASSIGN.finditer(text) if len(m[1]) >= ASSIGN_CHARS]
             found += [(a, b, 3, s) for a, b, s in assigned_literals(text)]
     return sorted((a, k, b, s) for a, b, k, s in found)
