@@ -23,12 +23,13 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates: the one with the smallest id.
 
-    Rows without an id stay, as do texts without words; of repeated rows one stays.
+    Each row is judged by its own id and text, so different texts with one id, or without an id, all stay.
+    Of rows with the same id and text one stays.
     """
-    grouped = jaccard.similar_groups(docs)
-    others = grouped.where("doc_id != group").select("doc_id").distinct()
-    kept = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    grouped = jaccard.similar_groups(rows, key="_row")
+    others = grouped.where("_row != group").select("_row").distinct()
+    return rows.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
