@@ -23,9 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
+from fleetlake.llm.words import pieces
+
 #: A worker remembers the tokens of at most twice so many words, about 160 bytes each, and of no word of REMEMBERED letters or more.
 CACHE_SIZE = 120_000
 REMEMBERED = 64
+#: Rows decoded at once; the tokens' text is several times as large as their ids.
+ROWS = 256
 
 
 def byte_letters() -> list[str]:
@@ -213,8 +217,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids:
 
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = _transducer(spec.value, disputed)
-        for batch in texts:
-            found = [transducer.encode(t.as_py() or "") for t in batch]
+        for part in chain.from_iterable(map(pieces, texts)):  # small results, so that little waits on either side
+            found = [transducer.encode(t.as_py() or "") for t in part]
             bounds = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)]).astype(np.int32)
             yield pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int32), *found]))
 
@@ -241,20 +245,19 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids: str = "ids", decoded:
             data = {i: t.encode() if i in special else bytes(value[c] for c in t) for i, t in names.items()}
         for batch in batches:
             if byte_level:
-                yield pa.array(["".join(text_of_bytes(data.get(i, b"") for i in x.as_py() or ())) for x in batch], pa.string())
+                for k in range(0, len(batch), ROWS):
+                    yield pa.array(["".join(text_of_bytes(data.get(i, b"") for i in x.as_py() or ())) for x in batch.slice(k, ROWS)], pa.string())
                 continue
             flat = batch.flatten()
             flat = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None)
             sizes = pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)
             bounds = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-            out = []
-            for k in range(0, len(batch), 256):  # the tokens' text is several times the ids'
-                upto = min(k + 256, len(batch))
+            for k in range(0, len(batch), ROWS):
+                upto = min(k + ROWS, len(batch))
                 taken = tokens.take(flat.slice(bounds[k], bounds[upto] - bounds[k]))
                 lists = pa.LargeListArray.from_arrays(pa.array(bounds[k : upto + 1] - bounds[k]), taken)
                 if taken.null_count:
                     lists = pa.array([[t for t in x if t is not None] for x in lists.to_pylist()], lists.type)
-                out.append(pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string()))
-            yield pa.concat_arrays(out) if out else pa.array([], pa.string())
+                yield pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
     return docs.withColumn(decoded, F.arrow_udf(decode, "string").asNondeterministic()(ids))

@@ -74,9 +74,8 @@ def token_round_trip(spark: SparkSession, tables: str, tokenizers: str | None =
     """
     file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = bpe.encode_texts(_table(spark, tables, "documents").select("doc_id", "text"), file)
-    return bpe.decode_ids(docs, file).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    line = F.btrim(F.replace(F.col("ids").cast("string"), F.lit(", "), F.lit(" ")), F.lit("[]"))  # no string object for each id
+    return bpe.decode_ids(docs, file).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(line, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_token_counts(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
