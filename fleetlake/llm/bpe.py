@@ -17,7 +17,6 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -232,32 +231,21 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids: str = "ids", decoded:
     file without a decoder writes its tokens with spaces between.  Unknown ids are
     skipped; null and empty arrays give an empty text.
     """
-    spec = _shared_spec(docs, tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as f:
+        parts = json.load(f)
+    special = {t["id"]: t["content"] for t in parts["added_tokens"]}
+    names = {i: t for t, i in parts["model"]["vocab"].items()} | special
+    if (parts["decoder"] or {}).get("type") != "ByteLevel":
+        # One constant array of all tokens; no text of a token holds a zero byte, and none is empty.
+        tokens = F.split(F.lit("\0".join(names.get(i, "") for i in range(max(names) + 1))), "\\x00")
+        known = F.filter(F.transform(ids, lambda i: F.get(tokens, i)), lambda t: t != "")
+        return docs.withColumn(decoded, F.coalesce(F.array_join(known, " "), F.lit("")))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        parts = json.loads(spec.value)
-        special = {t["id"]: t["content"] for t in parts["added_tokens"]}
-        names = {i: t for t, i in parts["model"]["vocab"].items()} | special
-        tokens = pa.array([names.get(i) for i in range(max(names) + 1)], pa.large_string())
-        byte_level = (parts["decoder"] or {}).get("type") == "ByteLevel"
-        if byte_level:
-            value = {letter: b for b, letter in enumerate(byte_letters())}
-            data = {i: t.encode() if i in special else bytes(value[c] for c in t) for i, t in names.items()}
+        value = {letter: b for b, letter in enumerate(byte_letters())}
+        data = {i: t.encode() if i in special else bytes(value[c] for c in t) for i, t in names.items()}
         for batch in batches:
-            if byte_level:
-                for k in range(0, len(batch), ROWS):
-                    yield pa.array(["".join(text_of_bytes(data.get(i, b"") for i in x.as_py() or ())) for x in batch.slice(k, ROWS)], pa.string())
-                continue
-            flat = batch.flatten()
-            flat = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None)
-            sizes = pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)
-            bounds = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
             for k in range(0, len(batch), ROWS):
-                upto = min(k + ROWS, len(batch))
-                taken = tokens.take(flat.slice(bounds[k], bounds[upto] - bounds[k]))
-                lists = pa.LargeListArray.from_arrays(pa.array(bounds[k : upto + 1] - bounds[k]), taken)
-                if taken.null_count:
-                    lists = pa.array([[t for t in x if t is not None] for x in lists.to_pylist()], lists.type)
-                yield pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
+                yield pa.array(["".join(text_of_bytes(data.get(i, b"") for i in x.as_py() or ())) for x in batch.slice(k, ROWS)], pa.string())
 
     return docs.withColumn(decoded, F.arrow_udf(decode, "string").asNondeterministic()(ids))
