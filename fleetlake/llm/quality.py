@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs limit how many good documents they reject.
 
-Each rule rejects documents whose signal is above a cutoff.  Labelled good documents
-set it, apart for each stratum: the cutoff is the strictest one for which an exact
-binomial test still shows that at most the allowed share of good documents lies above.
-The allowed share is split among the rules and the error level among all tests
-(Bonferroni), so the limits hold for all strata at once.  Spark expressions only.
+Each rule rejects documents whose signal is above a cutoff.  The cutoffs of all rules
+rise and fall together, by levels of strictness that are set without the documents that
+test them.  In each stratum the strictest level is taken for which an exact binomial test
+on labelled good documents still shows that the rules together reject at most the allowed
+share.  Stricter levels reject more, so the levels need no correction; the error level is
+split among the strata (Bonferroni), so the limits hold for all at once.  Spark expressions only.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ SIGNALS = {
 }
 #: Signals are compared in steps of 1 / BINS, which bounds what calibration sorts.
 BINS = 2000
+#: Levels of strictness, loosest first: the share of all documents that each rule may reject.
+LEVELS = [0.2 * 0.75**k for k in reversed(range(30))]
 
 
 def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -75,31 +78,49 @@ def _bin(signal: Column) -> Column:
     return F.least(F.ceil(F.coalesce(signal, F.lit(0.0)) * BINS), F.lit(BINS)).cast("int")
 
 
+def _bins() -> Column:
+    return F.struct(*(_bin(signal()).alias(name) for name, signal in SIGNALS.items())).alias("bins")
+
+
 def fit_cutoffs(measured: DataFrame, good: DataFrame, key: str = "doc_id", stratum: str = "lang", rejected: float = 0.02, error: float = 0.05) -> DataFrame:
     """Cutoffs (stratum, rule, cutoff) from the good documents whose ids `good` holds.
 
     With confidence 1 - `error`, the rules together reject at most the share `rejected` of good
     documents in every stratum.  A stratum with too few labelled documents to show that gets
-    no cutoff.  Null strata form one stratum; null ids are not matched.
+    no cutoff (217 are enough at the defaults and four strata).  Null strata form one stratum; null ids are not matched.
     """
-    held = measured.join(good.select(key).distinct(), key, "left_semi")
-    rules = F.explode(F.array(*(F.struct(F.lit(name).alias("rule"), _bin(signal()).alias("bin")) for name, signal in SIGNALS.items())))
-    bins = held.select(F.col(stratum).alias("stratum"), rules.alias("r")).groupBy("stratum", "r.rule", "r.bin").count()
+    tested = good.select(key).distinct().where(F.pmod(F.xxhash64(key), F.lit(8)) > 0)
+    rows = lambda how: measured.join(tested, key, how).select(F.col(stratum).alias("stratum"), _bins())
+
+    # All other documents say how strict a cutoff is: which share of them lies above it.
+    rules = F.explode(F.array(*(F.struct(F.lit(name).alias("rule"), F.col("bins")[name].alias("bin")) for name in SIGNALS)))
+    counted = rows("left_anti").select("stratum", rules.alias("r")).groupBy("stratum", "r.rule", "r.bin").count()
     group = Window.partitionBy("stratum", "rule")
-    strata = bins.agg(F.count_distinct(F.coalesce("stratum", F.lit("")))).first()[0]  # one number
-    tests = max(1, strata) * len(SIGNALS)
     above = F.coalesce(F.sum("count").over(group.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    sized = bins.select("stratum", "rule", "bin", above.alias("above"), F.sum("count").over(group).alias("n"))
-    allowed = sized.groupBy("stratum", "rule", "n").agg(F.collect_list(F.struct("above", "bin")).alias("bins"))  # BINS + 1 entries at most
-    allowed = allowed.withColumn("most", most_rejected(F.col("n"), rejected / len(SIGNALS), error / tests))
-    strictest = F.array_min(F.transform(F.filter("bins", lambda b: b["above"] <= F.col("most")), lambda b: b["bin"]))
-    return allowed.select("stratum", "rule", strictest.alias("cutoff")).where("cutoff is not null")
+    shares = counted.select("stratum", "rule", "bin", (above / F.sum("count").over(group)).alias("above"))
+    shares = shares.groupBy("stratum", "rule").agg(F.collect_list(F.struct("above", "bin")).alias("shares"))  # BINS + 1 entries at most
+    lowest = lambda share: F.array_min(F.transform(F.filter("shares", lambda b: b["above"] <= share), lambda b: b["bin"]))
+    levels = shares.select("stratum", "rule", F.array(*(lowest(F.lit(x)) for x in LEVELS)).alias("cutoffs"))
+
+    # A good document passes the first few levels; one level for all rules needs one test a stratum.
+    scale = levels.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoffs"))).alias("scale"))
+    passed = F.least(*(F.size(F.filter(F.col("scale")[name], lambda c: F.col("bins")[name] <= c)) for name in SIGNALS))
+    held = rows("left_semi").alias("a").join(scale.alias("b"), F.col("a.stratum").eqNullSafe(F.col("b.stratum")))
+    held = held.select("a.stratum", passed.alias("passed")).groupBy("stratum", "passed").count()
+    held = held.groupBy("stratum").agg(F.sum("count").alias("n"), F.collect_list(F.struct("passed", "count")).alias("counts"))
+    tests = max(1, held.count())
+    failing = lambda level: F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + F.when(c["passed"] <= level, c["count"]).otherwise(0))
+    allowed = held.withColumn("most", most_rejected(F.col("n"), rejected, error / tests))
+    strictest = F.array_max(F.filter(F.sequence(F.lit(0), F.lit(len(LEVELS) - 1)), lambda level: failing(level) <= F.col("most")))
+    chosen = allowed.select("stratum", strictest.alias("level")).where("level is not null")
+    return levels.alias("a").join(chosen.alias("b"), F.col("a.stratum").eqNullSafe(F.col("b.stratum"))).select("a.stratum", "rule", F.get("cutoffs", "level").alias("cutoff"))
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang", failed: str = "failed_rules") -> DataFrame:
-    """`measured` with an array column of the rules whose cutoff each document exceeds."""
+    """`measured` with an array column of the rules whose cutoff each document exceeds; an existing column of that name is replaced."""
     limits = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
-    over = F.array_compact(F.array(*(F.when(_bin(signal()) > F.col("limits")[name], F.lit(name)) for name, signal in SIGNALS.items())))
-    # One row for each stratum.
-    joined = measured.join(F.broadcast(limits), F.col(stratum).eqNullSafe(F.col("stratum")), "left")
-    return joined.withColumn(failed, over).drop("stratum", "limits")
+    over = F.array_compact(F.array(*(F.when(F.col("bins")[name] > F.col("limits")[name], F.lit(name)) for name in SIGNALS)))
+    rows = measured.select(F.struct("*").alias("row"), F.col(stratum).alias("of"), _bins())
+    # One short row for each stratum, and each needs a hundred labelled documents or more.
+    joined = rows.join(F.broadcast(limits), F.col("of").eqNullSafe(F.col("stratum")), "left")
+    return joined.select(*(F.col("row")[c].alias(c) for c in measured.columns if c.lower() != failed.lower()), over.alias(failed))
