@@ -34,14 +34,15 @@ def write_shuffled_shards(docs: DataFrame, path: str, key: str, n_shards: int, t
     `seed` for the same input files and split size.  Null keys, null texts and
     repeated rows are records like any other; an empty table gives no files.
 
-    Buckets are filled by a hash of each row's place in the input, not of its
-    content, so however often a key or text repeats, no bucket outgrows memory.
+    Each shard has buckets for its own size, filled by a hash of each row's place in the
+    input, not of its content, so however often a key or text repeats, no bucket outgrows memory.
     """
-    size = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 64)).first()[0] or 0
-    per_shard = max(1, ceil(size / n_shards / bucket_bytes))
+    sizes = docs.groupBy(shard_of(key, n_shards).alias("shard")).agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 64).alias("size"))
+    sizes = {r.shard: r.size for r in sizes.collect()}  # one number for each shard
+    buckets = F.get(F.lit([max(1, ceil(sizes.get(shard, 0) / bucket_bytes)) for shard in range(n_shards)]), "shard")
     scattered = docs.select(
         shard_of(key, n_shards).alias("shard"), F.monotonically_increasing_id().alias("row"), F.struct("*").alias("record")
-    ).select("shard", F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(per_shard)).cast("int").alias("bucket"), "row", "record")
+    ).select("shard", F.pmod(F.xxhash64(F.lit(seed), "row"), buckets).cast("int").alias("bucket"), "row", "record")
 
     def shuffled(bucket: pa.Table) -> pa.Table:
         shard, number = bucket["shard"][0].as_py(), bucket["bucket"][0].as_py()
