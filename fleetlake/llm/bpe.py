@@ -25,7 +25,7 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 from fleetlake.llm.words import pieces
 
 #: A worker remembers the tokens of at most twice so many words, about 160 bytes each, and of no word of REMEMBERED letters or more.
-CACHE_SIZE = 120_000
+CACHE_SIZE = 400_000
 REMEMBERED = 64
 #: Rows decoded at once; the tokens' text is several times as large as their ids.
 ROWS = 256
@@ -115,7 +115,7 @@ class Transducer:
         self.known = Remembered(self.word)
 
     def merged(self, symbols: list[str]) -> list[str]:
-        """All merges of a short run of symbols, lowest rank first."""
+        """All merges of a run of symbols, lowest rank first; equal pairs are merged in one pass."""
         rank, far = self.ranks.get, len(self.ranks)
         while len(symbols) > 1:
             found = list(map(rank, zip(symbols, symbols[1:]), repeat(far)))
@@ -138,6 +138,21 @@ class Transducer:
             symbols = out
         return symbols
 
+    def merged_word(self, symbols: list[str]) -> list[str]:
+        """The same for a few symbols, pair by pair from the left, which is faster there; `symbols` is changed."""
+        rank, far, last = self.ranks.get, len(self.ranks), len(symbols) - 1
+        found = list(map(rank, zip(symbols, symbols[1:]), repeat(far)))  # the rank of each symbol with the next
+        while last and (best := min(found)) != far:
+            k = found.index(best)
+            symbols[k] += symbols.pop(k + 1)
+            del found[k]
+            last -= 1
+            if k:
+                found[k - 1] = rank((symbols[k - 1], symbols[k]), far)
+            if k < last:
+                found[k] = rank((symbols[k], symbols[k + 1]), far)
+        return symbols
+
     def stream(self, symbols: Iterable[str]) -> Iterator[str]:
         """Tokens of one word's symbols, each emitted once no later symbol can change it."""
         buffer: list[str] = []
@@ -160,7 +175,7 @@ class Transducer:
         letters = self.letters
         data = word.encode("utf-8")
         if len(data) < 64:  # far less than the stream buffers
-            tokens = self.merged([*map(letters.__getitem__, data[:-1]), letters[data[-1]] + self.suffix])
+            tokens = self.merged_word([*map(letters.__getitem__, data[:-1]), letters[data[-1]] + self.suffix])
         else:
             tokens = self.stream(chain((letters[b] for b in data[:-1]), (letters[data[-1]] + self.suffix,)))
         return array("i", [self.vocabulary[t] for t in tokens if t in self.vocabulary]).tobytes()
