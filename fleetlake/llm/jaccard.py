@@ -20,7 +20,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,8 +31,10 @@ FIRST = 48
 #: n-grams of this many documents or more go last in the order; MOST_COMMON of them at most.
 COMMON, MOST_COMMON = 100, 500_000
 FILTER_BITS = 1 << 26
-#: n-grams joined in one task; larger groups are split into parts that meet in pairs.
-TASK_SHINGLES = 16_000_000
+#: n-grams joined at once, about 100 bytes of memory each; larger groups are split into parts that meet in pairs.
+TASK_SHINGLES = 2_000_000
+#: Similar sets differ in size by a factor of 4/3 at most, so they are in the same or in neighbouring bands of this width.
+BAND = 0.2877
 
 
 def text_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -238,6 +240,25 @@ def _node_filter(nodes: DataFrame) -> np.ndarray:
     return table
 
 
+def parts_that_meet(near: DataFrame, most: int) -> DataFrame:
+    """(root, node, tasks) for the sets (root, node, size) of each group: numbers of the tasks that join a set with others.
+
+    A group of up to `most` n-grams is one task.  A larger one is cut into parts of half as many, by size and then
+    by chance, and a task joins two parts; parts whose sets differ too much in size to be similar don't meet.
+    """
+    band = F.floor(F.log("size") / BAND)
+    banded = near.withColumn("band", band)
+    group, order = Window.partitionBy("root"), Window.partitionBy("root").orderBy("band")
+    weight = banded.groupBy("root", "band").agg(F.sum("size").alias("n")).withColumn("whole", F.sum("n").over(group) <= most)
+    weight = weight.withColumn("parts", F.ceil(F.col("n") * 2 / most)).withColumn("first", F.sum("parts").over(order) - F.col("parts"))
+    beside = order.rangeBetween(-1, 1)
+    weight = weight.withColumn("low", F.min("first").over(beside)).withColumn("high", F.max(F.col("first") + F.col("parts")).over(beside) - 1)
+    mine = F.col("first") + F.pmod(F.xxhash64("node"), "parts")
+    pair = lambda k: F.least(k, mine) * (1 << 31) + F.greatest(k, mine)
+    tasks = F.when(F.col("whole"), F.array(F.lit(0).cast("long"))).otherwise(F.transform(F.sequence("low", "high"), pair))
+    return banded.join(weight, ["root", "band"]).select("root", "node", tasks.alias("tasks"))
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 75) -> DataFrame:
     """(key, n_shingles, group) for every row of `docs`; `group` is the smallest key reachable over links.
 
@@ -259,12 +280,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     keys = rows.select("text").mapInArrow(_keys(n, spark.sparkContext.broadcast(np.sort(common.view(np.uint64))), buckets), "bucket int, pairs binary")
     near = written(components(keys.groupBy("bucket").applyInArrow(_meet, "a long, b long")), "near")
 
-    # Groups too large for one task are cut into parts; each pair of parts gets a task.
-    weight = near.join(sized.where("size > 0").select("node", "size").distinct(), "node").groupBy("root").agg(F.ceil(F.sum("size") / TASK_SHINGLES).cast("int").alias("parts"))
+    met = parts_that_meet(near.join(sized.where("size > 0").select("node", "size").distinct(), "node"), TASK_SHINGLES)
     sets = rows.select("text").mapInArrow(_sets_of(n, spark.sparkContext.broadcast(_node_filter(near))), "node long, grams binary")
-    mine, parts = F.pmod(F.xxhash64("node"), "parts").cast("int"), F.col("parts")
-    pair = lambda k: F.least(k, mine) * parts + F.greatest(k, mine)
-    dealt = sets.join(near.join(weight, "root"), "node").select("root", "node", "grams", F.explode(F.transform(F.sequence(F.lit(0), parts - 1), pair)).alias("part"))
+    dealt = sets.join(met, "node").select("root", "node", "grams", F.explode("tasks").alias("part"))
     links = dealt.repartition("root", "part").sortWithinPartitions("root", "part").mapInArrow(_join_groups(percent), "a long, b long")
 
     grouped = sized.drop("common").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
