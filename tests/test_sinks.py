@@ -31,6 +31,13 @@ def test_csv_round_trip_keeps_every_value(spark, odd):
     assert _same(read_flat(spark, out), bronze)
 
 
+def test_flat_copy_of_one_large_partition_is_cut_into_small_files(spark, tmp_path):
+    bronze = bronze_df(spark, [{"hr": "07:05", "ta": "São\nPaulo", "id_arquivo": k} for k in range(100)]).coalesce(1)
+    trusted_flat_sink(bronze, str(tmp_path / "csv"), rows_per_file=30)
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 4
+    assert _same(read_flat(spark, str(tmp_path / "csv")), bronze)
+
+
 def test_trusted_rerun_replaces_only_rewritten_files(spark, odd):
     bronze = read_table(spark, odd, "bronze_positions")
     out = tempfile.mkdtemp(prefix="trusted-") + "/t"
