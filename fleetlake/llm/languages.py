@@ -23,6 +23,8 @@ GRAM = 5
 HASHES = 3
 #: Languages to a mask.
 BITS = 64
+#: Bytes of text handled at once, each of which takes some 60 bytes of memory, and n-grams passed on at once.
+AT_ONCE, ROWS = 1 << 20, 100_000
 _DIGITS = np.zeros(256, bool)
 _DIGITS[0x30:0x3A] = True
 _LETTER = np.where(ALNUM & ~_DIGITS, LOWER, 0x20).astype(np.uint8)
@@ -85,19 +87,33 @@ class LanguageModel:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts of each language hold each n-gram, summed over a batch."""
+    above = np.uint64(8 * GRAM)  # an n-gram leaves the upper bits free for the number of its text or language
+
+    def distinct(values: np.ndarray) -> np.ndarray:
+        """Where a run of equal numbers begins."""
+        new = np.ones(len(values), bool)
+        new[1:] = values[1:] != values[:-1]
+        return np.flatnonzero(new)
+
     for batch in batches:
-        language, found = np.asarray(batch["language"]), []
-        for piece in pieces(batch["text"]):
+        language = np.asarray(batch["language"]).astype(np.uint64)
+        held, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for piece in pieces(batch["text"], AT_ONCE):
             code, first = grams(piece)
-            owner = np.repeat(np.arange(len(piece)), np.diff(first))
-            order = np.lexsort((code, owner))
-            code, owner = code[order], owner[order]
-            new = np.ones(len(code), bool)
-            new[1:] = (code[1:] != code[:-1]) | (owner[1:] != owner[:-1])
-            found.append(np.stack([language[: len(piece)][owner[new]].astype(np.uint64), code[new]]))
+            code |= np.repeat(np.arange(len(piece), dtype=np.uint64) << above, np.diff(first))
+            code.sort()
+            code = code[distinct(code)]
+            code = language[(code >> above).astype(np.int64)] << above | code & np.uint64((1 << 8 * GRAM) - 1)
             language = language[len(piece) :]
-        pairs, n = np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True) if found else (np.zeros((2, 0), np.uint64), np.zeros(0, int))
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0].astype(np.int32)), pa.array(pairs[1].view(np.int64)), pa.array(n.astype(np.int64))], ["language", "gram", "n"])
+            held, n = np.concatenate([held, code]), np.concatenate([n, np.ones(len(code), np.int64)])
+            order = np.argsort(held, kind="stable")
+            held, n = held[order], n[order]
+            begin = distinct(held)
+            held, n = held[begin], np.add.reduceat(n, begin) if len(begin) else n
+        for k in range(0, len(held), ROWS):
+            part = held[k : k + ROWS]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((part >> above).astype(np.int32)), pa.array((part & np.uint64((1 << 8 * GRAM) - 1)).view(np.int64)), pa.array(n[k : k + ROWS])], ["language", "gram", "n"])
 
 
 def fit_languages(docs: DataFrame, text: str = "text", language: str = "lang", sample: int = 3000, size: int = 1 << 21, share: float = 0.004) -> LanguageModel:
@@ -141,7 +157,7 @@ def _predict_udf(docs: DataFrame, model: LanguageModel) -> Callable[..., Column]
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             out = []
-            for piece in pieces(batch):
+            for piece in pieces(batch, AT_ONCE):
                 n, hits = shared.value.hits(piece)
                 best = hits.argmax(axis=1)
                 score = np.clip(hits[np.arange(len(n)), best] / np.maximum(n, 1), 0, 1)
