@@ -70,8 +70,10 @@ def _sizes(n: int):
             _, rows = np.unique(node, return_index=True)
             grams, count = np.unique(_slices(flat, bounds, rows)[0], return_counts=True)
             often = count >= 3
-            common = [list(zip(grams[often].view(np.int64).tolist(), count[often].tolist()))] + [None] * (len(batch) - 1)
-            common = pa.array([x and [{"gram": g, "n": c} for g, c in x] for x in common[: len(batch)]], pa.list_(pa.struct([("gram", pa.int64()), ("n", pa.int64())])))
+            listed = pa.StructArray.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(count[often].astype(np.int64))], ["gram", "n"])
+            ends = np.full(len(batch) + 1, len(listed), np.int32)
+            ends[0] = 0
+            common = pa.ListArray.from_arrays(ends, listed)
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(size), pa.array(node, mask=size == 0), common], ["key", "size", "node", "common"])
 
     return run
@@ -187,11 +189,9 @@ def linked_sets(flat: np.ndarray, size: np.ndarray, percent: int) -> list[tuple[
 
 
 def _join_groups(percent: int):
-    """Joins each run of rows of the same group; rows arrive sorted by group."""
+    """Joins each run of rows of the same group; rows arrive sorted by group and node, and copies of a set are passed over."""
 
     def links(node: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        node, rows = np.unique(node, return_index=True)
-        sets = [sets[r] for r in rows]
         found = np.array(linked_sets(np.concatenate(sets), np.array([len(s) for s in sets]), percent), np.int64).reshape(-1, 2)
         return node[found[:, 0]], node[found[:, 1]]
 
@@ -204,6 +204,8 @@ def _join_groups(percent: int):
                     if len(nodes) > 1:
                         found.append(links(np.array(nodes), sets))
                     group, nodes, sets = (r, part), [], []
+                if nodes and nodes[-1] == node:
+                    continue
                 nodes.append(node)
                 sets.append(np.frombuffer(grams.as_buffer(), np.uint64).copy())
             if found:
@@ -283,7 +285,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     met = parts_that_meet(near.join(sized.where("size > 0").select("node", "size").distinct(), "node"), TASK_SHINGLES)
     sets = rows.select("text").mapInArrow(_sets_of(n, spark.sparkContext.broadcast(_node_filter(near))), "node long, grams binary")
     dealt = sets.join(met, "node").select("root", "node", "grams", F.explode("tasks").alias("part"))
-    links = dealt.repartition("root", "part").sortWithinPartitions("root", "part").mapInArrow(_join_groups(percent), "a long, b long")
+    links = dealt.repartition("root", "part").sortWithinPartitions("root", "part", "node").mapInArrow(_join_groups(percent), "a long, b long")
 
     grouped = sized.drop("common").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = grouped.where("root is not null").groupBy("root").agg(F.min("key").alias("group"))
