@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from fleetlake.jobs import sinks as JK
@@ -47,6 +49,23 @@ def test_trusted_rerun_replaces_only_rewritten_files(spark, odd):
     assert _same(back, bronze)
 
 
+def test_trusted_files_have_a_fixed_name_whatever_task_writes_them(spark, tmp_path):
+    bronze = bronze_df(spark, [{"hr": "07:05", "ta": str(k), "id_arquivo": k % 3 or None} for k in range(60)])
+    for tasks in (1, 7):
+        trusted_parquet_sink(bronze.repartition(tasks), str(tmp_path / "t"))
+    files = sorted(str(f.relative_to(tmp_path / "t")) for f in (tmp_path / "t").rglob("*") if f.is_file())
+    none = "__HIVE_DEFAULT_PARTITION__"
+    assert files == [f"day={none}/id_arquivo={k}/rows.parquet" for k in (1, 2, none)]
+    assert _same(read_trusted(spark, str(tmp_path / "t")).drop("day"), bronze)
+
+
+def test_trusted_folder_of_another_writer_is_an_error(spark, tmp_path):
+    bronze = bronze_df(spark, [{"hr": "07:05", "id_arquivo": 1}]).withColumn("day", F.to_date("dt_processamento"))
+    bronze.write.partitionBy("day", "id_arquivo").parquet(str(tmp_path / "t"))
+    with pytest.raises(PythonException, match="another writer"):
+        trusted_parquet_sink(bronze, str(tmp_path / "t"))
+
+
 def test_landing_sink_lands_each_payload_as_its_own_file(spark, odd):
     got = JK.landing_sink(spark, odd)
     payloads = read_table(spark, odd, "feed_payloads").filter("http_status = 200")
