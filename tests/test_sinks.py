@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PythonException
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetlake.jobs import sinks as JK
 from fleetlake.sinks.store import store_append
 from fleetlake.sinks.trusted import read_flat, read_trusted, trusted_flat_sink, trusted_parquet_sink
+from fleetlake.sources.files import empty_files
 from fleetlake.sources.store import store_table_scan
 from fleetlake.sources.tables import read_table
 from tests.helpers import bronze_df
@@ -66,6 +68,15 @@ def test_trusted_folder_of_another_writer_is_an_error(spark, tmp_path):
         trusted_parquet_sink(bronze, str(tmp_path / "t"))
 
 
+def test_empty_files_are_listed_without_a_call_for_each_file(tmp_path):
+    for name in ("a/x.json", "a/b/y.json", "a/full.json", "a/z.txt", "a/_hidden.json"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("{}" if "full" in name else "")
+    session = SimpleNamespace(createDataFrame=lambda rows, schema: rows)  # has no filesystem to ask
+    found = empty_files(session, f"file:{tmp_path}")
+    assert sorted(path for path, *_ in found) == ["a/b/y.json", "a/x.json"]
+
+
 def test_landing_sink_lands_each_payload_as_its_own_file(spark, odd):
     got = JK.landing_sink(spark, odd)
     payloads = read_table(spark, odd, "feed_payloads").filter("http_status = 200")
