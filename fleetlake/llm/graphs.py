@@ -23,7 +23,8 @@ def components(links: DataFrame) -> DataFrame:
     smallest one, until only stars are left: a few rounds, whatever the size.  Each round
     aggregates before it shuffles; nothing is collected but one flag.
     """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    # A round reads its edges several times, so the work behind the links is done once, before the first.
+    edges = written(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
