@@ -48,6 +48,17 @@ def _jobs_for_load(spark, files) -> int:
     return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
 
+def test_files_that_lie_together_are_parsed_in_many_tasks(spark, sf001):
+    files = read_table(spark, sf001, "snapshot_files").coalesce(1)
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(least, "1k")  # the test's files are few and small
+    try:
+        tasks = ST.classify_spread(files).groupBy(F.spark_partition_id()).agg(F.max("n_vehicles")).collect()
+    finally:
+        spark.conf.unset(least)
+    assert len(tasks) > 2
+
+
 def test_loader_job_count_does_not_grow_with_files(spark, sf001):
     files = read_table(spark, sf001, "snapshot_files").filter(F.col("length") > 0)
     few = files.filter(F.col("path") < "raw/api/2025-03-05")

@@ -11,6 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from fleetlake.jobs import sinks as JK
+from fleetlake.sinks.objects import present_objects
 from fleetlake.sinks.store import store_append
 from fleetlake.sinks.trusted import read_flat, read_trusted, trusted_flat_sink, trusted_parquet_sink
 from fleetlake.sources.files import empty_files
@@ -77,6 +78,15 @@ def test_empty_files_are_listed_without_a_call_for_each_file(tmp_path):
     assert sorted(path for path, *_ in found) == ["a/b/y.json", "a/x.json"]
 
 
+def test_only_objects_that_are_there_are_found(spark, tmp_path):
+    for name in ("top.json", "a/x.json", "a/b/y.json", "a/b/other.json"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("{}")
+    asked = ["top.json", "a/x.json", "a/gone.json", "a/b/y.json", "a/b", "never/z.json"]
+    found = present_objects(spark.createDataFrame([(p, k) for k, p in enumerate(asked)], "path string, k int"), str(tmp_path), "path")
+    assert sorted(map(tuple, found.collect())) == [("a/b/y.json", 3), ("a/x.json", 1), ("top.json", 0)]
+
+
 def test_landing_sink_lands_each_payload_as_its_own_file(spark, odd):
     got = JK.landing_sink(spark, odd)
     payloads = read_table(spark, odd, "feed_payloads").filter("http_status = 200")
