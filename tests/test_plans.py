@@ -48,6 +48,14 @@ def _jobs_for_load(spark, files) -> int:
     return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
 
+def test_a_load_writes_one_log_and_bronze_file_a_day_whatever_the_number_of_tasks(spark, sf001, tmp_path):
+    files = read_table(spark, sf001, "snapshot_files").repartition(16)
+    ST.raw_to_bronze(spark, files, Lake(str(tmp_path)), datetime(2024, 1, 1, tzinfo=timezone.utc))
+    for table in ("process_log", "bronze"):
+        days = list((tmp_path / table).glob("day=*"))
+        assert len(days) > 5 and len(list((tmp_path / table).glob("day=*/*.parquet"))) == len(days)
+
+
 def test_files_that_lie_together_are_parsed_in_many_tasks(spark, sf001):
     files = read_table(spark, sf001, "snapshot_files").coalesce(1)
     least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
