@@ -278,16 +278,17 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     sized = written(rows.mapInArrow(_sizes(n), measured), "sets")
     common = sized.where("common is not null").select(F.explode("common").alias("c")).groupBy("c.gram").agg(F.sum("c.n").alias("n")).where(F.col("n") >= COMMON)
     common = common.orderBy(F.desc("n"), "gram").limit(MOST_COMMON).select("gram").toArrow()["gram"].to_numpy()  # 4 MB at most
-    buckets = ceil(sized.count() * FIRST * 16 / (4 << 20)) or 1
+    count = sized.count()
+    buckets = ceil(count * FIRST * 16 / (4 << 20)) or 1
     keys = rows.select("text").mapInArrow(_keys(n, spark.sparkContext.broadcast(np.sort(common.view(np.uint64))), buckets), "bucket int, pairs binary")
-    near = written(components(keys.groupBy("bucket").applyInArrow(_meet, "a long, b long")), "near")
+    near = written(components(keys.groupBy("bucket").applyInArrow(_meet, "a long, b long"), count), "near", count)
 
     met = parts_that_meet(near.join(sized.where("size > 0").select("node", "size").distinct(), "node"), TASK_SHINGLES)
     sets = rows.select("text").mapInArrow(_sets_of(n, spark.sparkContext.broadcast(_node_filter(near))), "node long, grams binary")
     dealt = sets.join(met, "node").select("root", "node", "grams", F.explode("tasks").alias("part"))
     links = dealt.repartition("root", "part").sortWithinPartitions("root", "part", "node").mapInArrow(_join_groups(percent), "a long, b long")
 
-    grouped = sized.drop("common").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = sized.drop("common").join(components(links, count), "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = grouped.where("root is not null").groupBy("root").agg(F.min("key").alias("group"))
     out = grouped.join(lowest, "root", "left")
     return out.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), F.when(F.col("root").isNull(), F.col("key")).otherwise(F.col("group")).alias("group"))

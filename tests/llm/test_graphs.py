@@ -20,3 +20,13 @@ def test_the_work_behind_the_links_is_done_once(spark):
     found = {r["node"]: r["root"] for r in components(links.mapInArrow(counted, "a long, b long")).collect()}
     assert found == dict.fromkeys(range(40), 0) | {77: 77, 90: 77}
     assert done.value == 40
+
+
+def test_a_few_links_are_written_to_one_file(spark):
+    combine = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(combine, "false")
+    try:
+        found = components(spark.range(300).select((F.col("id") * 2).alias("a"), (F.col("id") * 2 + 1).alias("b")))
+        assert found.count() == 600 and len(found.inputFiles()) == 1
+    finally:
+        spark.conf.unset(combine)
