@@ -7,6 +7,7 @@ are the minima of a sliding window, so the small rest of the tree is never built
 of equal signature meet in one task, with the words around.  There, equal passages are found
 among all of them by hashes, as are those that differ in one or two neighbouring words; other
 near matches are looked for among all of a few texts, and among neighbours in sorted order of many.
+Last, all pairs of texts that are still apart are compared if they have enough 5-grams in common.
 """
 
 from __future__ import annotations
@@ -35,12 +36,18 @@ HASHES = 2
 #: Words of a passage.
 SPAN = LEAST + GRAM - 1
 #: Of up to FEW texts with a signature, each is compared with each other one for near matches; of more texts, those
-#: that differ in one or two neighbouring words are found by hashes, others among neighbours in sorted order.
+#: that differ in one or two neighbouring words are found by hashes, others among neighbours in sorted order and then
+#: among all pairs that nothing connects by then.
 FEW = 8
 STEPS = (1, 2, 4)
+#: 5-grams that two texts share in a passage, at least: 0.75 of all that both have there, one of them `LEAST` or more.
+MATCHED = ceil(LEAST * 3 / 4)
+#: Entries whose 5-grams are indexed together, if no signature has more, and pairs looked at in one step, about.
+TOGETHER, PAIRS = 5_000, 200_000
 #: A random number for each word byte at each place.
 _WORD_CODE = mix(np.arange(1, AROUND * 256 + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).reshape(AROUND, 256)
 _PLACE = np.uint64((1 << 24) - 1)
+_SLOTS = 1 << 16
 _ENTRY = np.dtype([("signature", "<u8"), ("node", "<i8"), ("at", "<i4"), ("words", "u1", AROUND)])
 
 
@@ -269,6 +276,82 @@ def runs_but_for_a_word(entries: np.ndarray, links: Links) -> Iterator[tuple[int
                 yield start, hit, other
 
 
+def dense(slots: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether entry b has a long and a close passage around the signature, judged by which of its 5-grams are anywhere in entry a.
+
+    A long one has `LEAST` 5-grams, 0.75 of them shared, a close one `MATCHED`, 6/7 of them shared.  Of every pair that is
+    `alike`, one has a long passage and the other a close one.  `slots` has a number for each 5-gram of each entry.
+    """
+    order = np.argsort(a, kind="stable")
+    a, b = a[order], b[order]
+    mark, hit = np.zeros(_SLOTS + 1, bool), np.zeros((len(a), PLACES), bool)
+    begin = np.flatnonzero(np.diff(a, prepend=-1))
+    for k, end in zip(begin.tolist(), [*begin[1:].tolist(), len(a)]):
+        mark[slots[a[k]]] = True
+        mark[_SLOTS] = False  # a missing word
+        hit[k:end] = mark[slots[b[k:end]]]
+        mark[slots[a[k]]] = False
+    out = np.empty((2, len(a)), bool)
+    for k, (least, cost) in enumerate(((LEAST, 3), (MATCHED, 6))):
+        spare = np.cumsum(np.where(hit, np.int16(1), np.int16(-cost)), axis=1, dtype=np.int16)
+        # The best end at each place from the signature on, or after it; a passage begins at the signature or before.
+        ends = np.maximum.accumulate(np.where(hit, spare, np.int16(-9999))[:, : LEAST - 2 : -1], axis=1)[:, ::-1]
+        first = np.maximum(np.arange(LEAST) + least - LEAST, 0)
+        out[k, order] = (hit[:, :LEAST] & (ends[:, first] >= spare[:, :LEAST] - 1)).any(axis=1)
+    return out[0], out[1]
+
+
+def pairs_apart(entries: np.ndarray, links: Links) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of entries with a signature in common that can be `alike` and whose texts `links` does not connect.
+
+    Such a pair has `MATCHED` 5-grams in common.  So if each entry leaves out all but that many of its 5-grams, less one, the
+    most frequent ones, two such entries still share one.  The caller adds the links that it finds between two steps.
+    """
+    at = np.searchsorted(links.nodes, entries["node"])
+    codes = _gram_codes(entries["words"])
+    slots = np.where(codes == 0, _SLOTS, codes % _SLOTS).astype(np.int32)
+    codes = codes.ravel()
+    found = np.flatnonzero(codes)
+    row, gram = (found // PLACES).astype(np.int32), mix(entries["signature"][found // PLACES] ^ mix(codes[found].astype(np.uint64)))
+    # A 5-gram that an entry has twice counts as two different ones.
+    order = np.argsort(gram, kind="stable")
+    row, gram = row[order], gram[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (gram[1:] != gram[:-1]) | (row[1:] != row[:-1])
+    here = np.arange(len(row))
+    gram += (here - np.maximum.accumulate(np.where(new, here, 0))).astype(np.uint64)
+    _, gram, many = np.unique(gram, return_inverse=True, return_counts=True)
+    order = np.lexsort((gram, many[gram], row))
+    row, gram = row[order], gram[order]
+    whole = np.bincount(row, minlength=len(entries))
+    keep = (here - (np.cumsum(whole) - whole)[row] <= whole[row] - MATCHED) & (many[gram] > 1)
+    row, gram = row[keep], gram[keep]
+    # Within a 5-gram, small connected groups come before large ones, and each entry meets those of the groups behind its own.
+    root = links.root[at]
+    place = np.argsort(np.argsort(np.bincount(root, minlength=len(links.nodes)), kind="stable"))[root]
+    order = np.lexsort((place[row], gram))
+    row, gram = row[order], gram[order]
+    own = gram * len(links.nodes) + place[row]
+    behind = np.searchsorted(own, own, side="right")
+    n = np.searchsorted(gram, gram, side="right") - behind
+    first = np.flatnonzero(n)
+    first = first[np.argsort(row[first], kind="stable")]
+    upto, begin = np.cumsum(n[first]), 0
+    while begin < len(first):
+        done = upto[begin - 1] if begin else 0
+        end = max(np.searchsorted(upto, done + PAIRS), begin + 1)
+        end = np.searchsorted(row[first], row[first[end - 1]], side="right") if end < len(first) else len(first)
+        part = first[begin:end]
+        other = np.arange(n[part].sum()) - np.repeat(upto[begin:end] - n[part] - done, n[part]) + np.repeat(behind[part], n[part])
+        a, b = np.repeat(row[part], n[part]), row[other]
+        apart = links.root[at[a]] != links.root[at[b]]
+        a, b = np.divmod(np.unique(a[apart].astype(np.int64) * len(entries) + b[apart]), len(entries))
+        (long_b, close_b), (long_a, close_a) = dense(slots, a, b), dense(slots, b, a)
+        likely = long_a & close_b | long_b & close_a
+        yield a[likely], b[likely]
+        begin = end
+
+
 def _compare(rows: pa.Table) -> pa.Table:
     """Passages that texts share, for all windows of equal signature: one range for each window, and a text it leads to."""
     known = np.concatenate([np.frombuffer(x.as_py(), np.int64).reshape(4, -1) for x in rows["found"]], axis=1)
@@ -283,6 +366,21 @@ def _compare(rows: pa.Table) -> pa.Table:
     for start, hit, other in equal_runs(entries):
         low[hit], high[hit] = np.minimum(low[hit], start), start + SPAN
         links.add(node[hit], other)
+
+    def match(a: np.ndarray, b: np.ndarray, apart: bool = False) -> None:
+        """Compares entries pair by pair; with `apart`, only those of texts that nothing connects by then."""
+        for k in range(0, len(a), 2000):  # what fits a processor's cache
+            x, y = a[k : k + 2000], b[k : k + 2000]
+            if apart:
+                new = links.of(node[x]) != links.of(node[y])
+                x, y = x[new], y[new]
+            ok, start, end = alike(entries["words"][x], entries["words"][y])
+            x, y = x[ok], y[ok]
+            for side_rows, begins, ends in zip((x, y), start[:, ok], end[:, ok]):
+                np.minimum.at(low, side_rows, begins)
+                np.maximum.at(high, side_rows, ends)
+            links.add(node[x], node[y])
+
     middle = LEAST - 1
     _, group, many = np.unique(entries["signature"], return_inverse=True, return_counts=True)
     crowded = many[group] > FEW
@@ -294,19 +392,22 @@ def _compare(rows: pa.Table) -> pa.Table:
             a, b = order[:-step], order[step:]
             pair = (~crowded[a] | (step in STEPS)) & (entries["signature"][a] == entries["signature"][b]) & (node[a] != node[b])
             a, b = a[pair], b[pair]
-            for k in range(0, len(a), 2000):  # what fits a processor's cache
-                x, y = a[k : k + 2000], b[k : k + 2000]
-                ok, start, end = alike(entries["words"][x], entries["words"][y])
-                x, y = x[ok], y[ok]
-                for side_rows, begins, ends in zip((x, y), start[:, ok], end[:, ok]):
-                    np.minimum.at(low, side_rows, begins)
-                    np.maximum.at(high, side_rows, ends)
-                links.add(node[x], node[y])
+            match(a, b)
     crowd = np.flatnonzero(crowded)
     for start, hit, other in runs_but_for_a_word(entries[crowd], links):
         hit = crowd[hit]
         low[hit], high[hit] = np.minimum(low[hit], start), np.maximum(high[hit], start + SPAN)
         links.add(node[hit], other)
+    # What is still apart is compared wherever it can be alike, so no link is lost.
+    crowd = crowd[np.argsort(group[crowd], kind="stable")]
+    ends = np.flatnonzero(np.diff(group[crowd], append=-1)) + 1
+    begin = 0
+    for end, after in zip(ends, [*ends[1:], np.inf]):
+        if after - begin > TOGETHER:  # groups that are looked at together
+            rows = crowd[begin:end]
+            for a, b in pairs_apart(entries[rows], links):
+                match(rows[a], rows[b], apart=True)
+            begin = end
     hit = np.flatnonzero(high)
     at = entries["at"][hit] - middle
     other = links.of(node[hit])
@@ -337,7 +438,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     lead to, `passages` the merged word ranges (start, end) that another document has, too, word for word or
     at a similarity of 0.75 of the 5-grams.  Words are runs of letters, digits and non-ASCII
     characters.  Every word-for-word passage is found.  A near one is found if both texts have
-    a signature in common there; where more than FEW texts have it, one with inserted, deleted or several changed words can be missed.
+    a signature in common there.  Where more than FEW texts have it, that holds for texts that nothing else connects: `group`
+    is complete, but `passages` can lack a near one with inserted, deleted or several changed words.
     A passage that a text repeats itself may count at one of its places only.
     Rows of equal texts share their whole text.  Shorter, empty and null texts
     are never returned.
@@ -360,7 +462,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
         return F.when((F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] >= s["start"]), joined).otherwise(F.concat(done, F.array(s)))
 
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_words").alias("end")))
-    found = copies.join(spans, "node", "left").where("copies > 1 or spans is not null").join(components(shared.select(F.col("node").alias("a"), F.col("other").alias("b"))), "node", "left")
+    found = copies.join(spans, "node", "left").where("copies > 1 or spans is not null").join(components(shared.select(F.col("node").alias("a"), F.col("other").alias("b")), shared.count()), "node", "left")
     found = found.select("node", "key", F.coalesce("root", "node").alias("root"), F.when(F.col("copies") > 1, whole).otherwise(F.aggregate("spans", begin, merge)).alias("passages"))
     lowest = found.groupBy("root").agg(F.min("key").alias("group"))
     found = found.drop("key").join(lowest, "root").drop("root")
